@@ -1,0 +1,19 @@
+"""Reference SQL (DuckDB dialect) stating the results of jobs, used by the tests.
+
+Each ``<job>.sql`` file computes what the job of the same name returns, over the source
+tables registered as views under their own names.  String keys are compared upper-cased
+with trailing spaces removed, and NULL ordering is spelled out, as in the jobs.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Every reference query by job name."""
+    out = {}
+    for item in resources.files(__package__).iterdir():
+        if item.name.endswith(".sql"):
+            out[item.name[:-4]] = item.read_text()
+    return out
