@@ -380,3 +380,48 @@ def merge_sales_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     _seed_silver(w, _layers(spark, source_dir), "crm_sales_details")
     return merges.merge_sales_corrections(w, read_feed_lines(spark, source_dir))
 
+
+
+# ----------------------------------------------------------------------- streams
+def _landing(source_dir: str) -> str:
+    """Landing pattern of delivered line files: every ``feed_lines*.parquet`` in the folder."""
+    return f"{source_dir.rstrip('/')}/feed_lines*.parquet"
+
+
+def stream_sales_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleanse delivered sales files as a stream into silver rows (exactly once per file)."""
+    from strata.streaming import feeds as streams
+
+    w = run_warehouse(spark, "stream-sales")
+    return streams.stream_sales_to_silver(spark, w, _landing(source_dir), f"{w.root}/_progress")
+
+
+def stream_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key streamed sales lines against dimensions built once from the snapshot and stored."""
+    from strata.streaming import feeds as streams
+
+    w = run_warehouse(spark, "stream-fact")
+    loads.load_silver(spark, w, _layers(spark, source_dir).bronze, resolve_as_of(spark))
+    loads.publish_gold(spark, w)
+    return streams.stream_fact_sales(
+        spark, w, _landing(source_dir), f"{w.root}/_progress",
+        w.read("gold", "dim_products", schemas.GOLD["dim_products"]),
+        w.read("gold", "dim_customers", schemas.GOLD["dim_customers"]),
+    )
+
+
+def stream_order_lines_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streamed sales lines and repaired amounts per order date; late lines set aside."""
+    from strata.streaming import feeds as streams
+
+    w = run_warehouse(spark, "stream-per-day")
+    return streams.stream_order_lines_per_day(spark, w, _landing(source_dir), f"{w.root}/_progress")
+
+
+def stream_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert streamed customer files into silver customers, newest record per id."""
+    from strata.streaming import feeds as streams
+
+    w = run_warehouse(spark, "stream-customers")
+    _seed_silver(w, _layers(spark, source_dir), "crm_cust_info")
+    return streams.stream_customer_changes(spark, w, _landing(source_dir), f"{w.root}/_progress")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark import StorageLevel
 
 
 def latest_per_key(
@@ -76,7 +77,7 @@ def assign_surrogate_keys(
     """
     cols = df.columns
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    tagged = (
+    sorted_rows = (
         df.orderBy(*order)
         .withColumn("__mid", F.monotonically_increasing_id())
         .select(
@@ -84,8 +85,11 @@ def assign_surrogate_keys(
             F.shiftright(F.col("__mid"), 33).alias("__part"),
             F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1)).alias("__pos"),
         )
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # The checkpoint job reads the persisted rows instead of sorting a second time.
+    tagged = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition: the running sum is over at most a few thousand rows.
     offsets = counts.select(

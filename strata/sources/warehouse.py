@@ -107,11 +107,18 @@ class Warehouse:
     def exists(self, layer: str, table: str) -> bool:
         return bool(self.live_segments(layer, table))
 
-    def _new_segment(self, layer: str, table: str, kind: str) -> Segment:
+    def _new_segment(self, layer: str, table: str, kind: str, tag: str | None) -> Segment:
         every = self.segments(layer, table, committed=False)
         seq = (every[-1].seq + 1) if every else 1
-        name = f"{seq:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-        return Segment(seq, kind, f"{self.table_dir(layer, table)}/{name}")
+        label = f"{tag}.{uuid.uuid4().hex[:12]}" if tag else uuid.uuid4().hex[:12]
+        return Segment(seq, kind, f"{self.table_dir(layer, table)}/{seq:010d}-{kind}-{label}")
+
+    def has_tag(self, layer: str, table: str, tag: str) -> bool:
+        """Whether a committed segment carries ``tag`` (e.g. a stream batch already written)."""
+        return any(
+            s.path.rsplit("/", 1)[-1].split("-", 2)[2].startswith(f"{tag}.")
+            for s in self.segments(layer, table)
+        )
 
     def _write(
         self,
@@ -121,10 +128,11 @@ class Warehouse:
         kind: str,
         schema: T.StructType | None,
         meta: DataFrame | None,
+        tag: str | None = None,
     ) -> int:
         if schema is not None:
             df = conform_table(df, schema)
-        seg = self._new_segment(layer, table, kind)
+        seg = self._new_segment(layer, table, kind, tag)
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(seg.data)
         if meta is not None:
@@ -142,13 +150,14 @@ class Warehouse:
         table: str,
         schema: T.StructType | None = None,
         meta: DataFrame | None = None,
+        tag: str | None = None,
     ) -> int:
         """Replace a table's whole content; returns the rows written.
 
         The new content is written as a fresh snapshot segment and becomes visible only when
         complete, so a failed load keeps the previous content readable.
         """
-        return self._write(df, layer, table, "snapshot", schema, meta)
+        return self._write(df, layer, table, "snapshot", schema, meta, tag)
 
     def append(
         self,
@@ -157,13 +166,15 @@ class Warehouse:
         table: str,
         schema: T.StructType | None = None,
         meta: DataFrame | None = None,
+        tag: str | None = None,
     ) -> int:
         """Add rows to a table without truncating it; returns the rows written.
 
         ``meta`` holds bookkeeping rows committed together with the data, such as the names
-        of the files or the stream batch the rows came from.
+        of the files or the stream batch the rows came from; ``tag`` marks the segment so that
+        a rerun can tell it was already written (:meth:`has_tag`).
         """
-        return self._write(df, layer, table, "append", schema, meta)
+        return self._write(df, layer, table, "append", schema, meta, tag)
 
     def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Current content of a table: its latest snapshot plus later appends."""
