@@ -1,0 +1,50 @@
+"""Helpers for comparing Spark results with DuckDB reference SQL."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from collections import Counter
+
+import duckdb
+
+SOURCE_TABLES = (
+    "crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101",
+    "erp_px_cat_g1v2", "feed_lines",
+)
+
+
+def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in SOURCE_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
+    return con
+
+
+def norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if hasattr(v, "as_tuple") or type(v).__name__ == "Decimal":
+        return round(float(v), 6)
+    return v
+
+
+def rows_of_spark(df, drop=()):
+    cols = [c for c in df.columns if c not in drop]
+    return cols, [tuple(norm(r[c]) for c in cols) for r in df.select(*cols).collect()]
+
+
+def rows_of_duck(con, sql, cols):
+    rel = con.sql(sql)
+    names = rel.columns
+    idx = [names.index(c) for c in cols]
+    return [tuple(norm(r[i]) for i in idx) for r in rel.fetchall()]
+
+
+def diff(a, b, limit=5):
+    ca, cb = Counter(a), Counter(b)
+    only_a = list((ca - cb).elements())[:limit]
+    only_b = list((cb - ca).elements())[:limit]
+    return only_a, only_b

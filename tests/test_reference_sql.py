@@ -1,0 +1,42 @@
+"""Every job whose result SQL can state is compared row for row with DuckDB.
+
+Runs on the sf0.01 tables and on the small copy with NULLs, repeated rows and repeated
+keys (``odd``) when that folder is present next to the scale folders.
+"""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from strata import jobs
+from strata.plans.reference_sql import EXACT, WITHOUT_LOAD_TIME, reference_queries
+from tests.conftest import data_dir
+from tests.helpers import diff, duck, rows_of_duck, rows_of_spark
+
+
+def _dirs():
+    base = data_dir()
+    out = [os.path.join(base, "sf0.01")]
+    odd = os.path.join(os.path.dirname(base.rstrip("/")), "odd")
+    for cand in (os.path.join(base, "odd"), odd):
+        if os.path.isdir(cand):
+            out.append(cand)
+            break
+    return out
+
+
+SQL = reference_queries(include_load_time_jobs=True)
+CASES = [(d, n) for d in _dirs() for n in EXACT + WITHOUT_LOAD_TIME]
+
+
+@pytest.mark.parametrize("source_dir,name", CASES, ids=[f"{os.path.basename(d)}-{n}" for d, n in CASES])
+def test_job_matches_reference_sql(spark, source_dir, name):
+    df = getattr(jobs, name)(spark, source_dir)
+    cols, got = rows_of_spark(df, drop=("dwh_create_date",))
+    expected = rows_of_duck(duck(source_dir), SQL[name], cols)
+    only_spark, only_sql = diff(got, expected)
+    assert not only_spark and not only_sql, (
+        f"{name}: {len(got)} rows vs {len(expected)}; only in Spark {only_spark}; only in SQL {only_sql}"
+    )
