@@ -21,9 +21,10 @@ its current segments, so analysts can query it by name with SQL.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,12 +130,24 @@ class Warehouse:
         schema: T.StructType | None,
         meta: DataFrame | None,
         tag: str | None = None,
+        metrics: dict[str, Column] | None = None,
+        accept: Callable[[dict], None] | None = None,
+        keep: Column | None = None,
     ) -> int:
-        if schema is not None:
-            df = conform_table(df, schema)
         seg = self._new_segment(layer, table, kind, tag)
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(seg.data)
+        extra = [e.alias(n) for n, e in (metrics or {}).items()]
+        observed = df.observe(obs, F.count(F.lit(1)).alias("__seen"), *extra)
+        if keep is not None:
+            observed = observed.where(keep)
+        if schema is not None:
+            observed = conform_table(observed, schema)
+        out = Observation(f"kept_{uuid.uuid4().hex[:8]}")
+        observed.observe(out, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(seg.data)
+        if accept is not None:
+            # Raising here leaves the segment without its marker: it never becomes visible.
+            accept(dict(obs.get))
+        obs = out
         if meta is not None:
             meta.write.mode("errorifexists").parquet(seg.meta)
         self._touch(f"{seg.path}/{MARKER}")
@@ -151,13 +164,19 @@ class Warehouse:
         schema: T.StructType | None = None,
         meta: DataFrame | None = None,
         tag: str | None = None,
+        metrics: dict[str, Column] | None = None,
+        accept: Callable[[dict], None] | None = None,
+        keep: Column | None = None,
     ) -> int:
         """Replace a table's whole content; returns the rows written.
 
         The new content is written as a fresh snapshot segment and becomes visible only when
-        complete, so a failed load keeps the previous content readable.
+        complete, so a failed load keeps the previous content readable.  ``metrics`` are
+        aggregate expressions observed over the input in the same pass as the write; ``accept``
+        receives them before the commit and may raise to abandon the load; ``keep`` filters the
+        rows written after the metrics are taken.
         """
-        return self._write(df, layer, table, "snapshot", schema, meta, tag)
+        return self._write(df, layer, table, "snapshot", schema, meta, tag, metrics, accept, keep)
 
     def append(
         self,
