@@ -40,21 +40,63 @@ def latest_per_key(
     )
 
 
+# Largest version group a single task may rank with a window; larger groups are split.
+MAX_WINDOW_GROUP_ROWS = 1_000_000
+
+
+def next_value_in_group(
+    df: DataFrame,
+    group_key: Column,
+    order_by: Sequence[Column],
+    value: Column,
+    out_col: str,
+    max_group_rows: int = MAX_WINDOW_GROUP_ROWS,
+) -> DataFrame:
+    """Add ``out_col``: ``value`` of the next row in the same group, NULL for the last row.
+
+    The largest group is measured first (a grouped count, combined map-side).  When every
+    group fits one task, a ``lead`` window partitioned by the group does the work in one
+    shuffle.  Otherwise no group may gather in one task: rows get a dense global rank in
+    (group, order) order from :func:`assign_surrogate_keys`, which range-partitions even a
+    single huge group over many tasks, and each row is joined to the row ranked one after
+    it -- an equi-join on a unique key, so it is evenly spread -- keeping that row's value
+    only when it belongs to the same group.
+    """
+    largest = (
+        df.groupBy(group_key.alias("__g")).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0]
+    )
+    if largest is None or largest <= max_group_rows:
+        w = Window.partitionBy(group_key).orderBy(*order_by)
+        return df.withColumn(out_col, F.lead(value).over(w))
+    cols = df.columns
+    ranked = assign_surrogate_keys(
+        df.select(*cols, group_key.alias("__g"), value.alias("__v")),
+        [F.col("__g").asc_nulls_first(), *order_by],
+        "__rank",
+    )
+    nxt = ranked.select(
+        (F.col("__rank") - 1).alias("__prev_rank"), F.col("__g").alias("__next_g"), F.col("__v").alias("__next_v")
+    )
+    joined = ranked.join(nxt, F.col("__rank") == F.col("__prev_rank"), "left")
+    same = F.col("__g").eqNullSafe(F.col("__next_g"))
+    return joined.select(*cols, F.when(same, F.col("__next_v")).alias(out_col))
+
+
 def derive_end_dates(
     df: DataFrame,
     partition_key: Column,
+    order_by: Sequence[Column],
     start: str,
-    tie_break: str,
     out_col: str,
+    max_group_rows: int = MAX_WINDOW_GROUP_ROWS,
 ) -> DataFrame:
     """Rebuild version ranges: a version ends the day before the next version's start date.
 
-    Versions are the rows sharing ``partition_key``, ordered by the raw ``start`` then
-    ``tie_break``; the last version gets NULL.  Any end date in the source is ignored.
+    Versions are the rows sharing ``partition_key``, ordered by ``order_by``; the last
+    version gets NULL.  Any end date in the source is ignored.
     """
-    w = Window.partitionBy(partition_key).orderBy(F.col(start), F.col(tie_break))
-    nxt = F.lead(F.col(start)).over(w)
-    return df.withColumn(out_col, F.date_sub(nxt.cast("date"), 1))
+    with_next = next_value_in_group(df, partition_key, order_by, F.col(start), "__next_start", max_group_rows)
+    return with_next.withColumn(out_col, F.date_sub(F.col("__next_start").cast("date"), 1)).drop("__next_start")
 
 
 def assign_surrogate_keys(

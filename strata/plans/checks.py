@@ -246,9 +246,8 @@ def product_history(products: DataFrame, keys: list[str] | None = None) -> DataF
     Without ``keys``, every raw key (folded) with more than one version is shown; the chosen
     keys are found by a grouped count and applied with a semi-join, never collected.
     """
-    with_end = products.select(
-        "prd_id", "prd_key", "prd_nm", "prd_start_dt", "prd_end_dt",
-        S.product_end_dates(products).alias("prd_end_dt_test"),
+    with_end = S.with_product_end_dates(products, "prd_end_dt_test").select(
+        "prd_id", "prd_key", "prd_nm", "prd_start_dt", "prd_end_dt", "prd_end_dt_test"
     )
     if keys is not None:
         folded = [k.upper().rstrip(" ") for k in keys]
@@ -413,9 +412,8 @@ def gold_integrity_report(
         return n.select((F.col("n") - in_range.scalar()).alias("violations"))
 
     open_versions = (
-        bronze_products.select(
-            fold_key("prd_key").alias("__k"), S.product_end_dates(bronze_products).alias("__end")
-        )
+        S.with_product_end_dates(bronze_products, "__end")
+        .select(fold_key("prd_key").alias("__k"), "__end")
         .groupBy("__k")
         .agg(F.count_if(F.col("__end").isNull()).alias("__open"))
         .agg(F.count_if(F.col("__open") != 1).alias("violations"))

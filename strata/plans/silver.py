@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import (
@@ -22,7 +22,7 @@ from strata.functions import (
     unify_synonyms,
 )
 from strata.operators.cleanse import drop_null_keys, split_key_parts, strip_prefix
-from strata.operators.windows import latest_per_key
+from strata.operators.windows import derive_end_dates, latest_per_key
 from strata.session import ts_literal
 
 # Code labels of the CRM source system.
@@ -59,28 +59,37 @@ def silver_customers(bronze: DataFrame) -> DataFrame:
     )
 
 
-def product_end_dates(bronze: DataFrame) -> F.Column:
-    """Rebuilt end date of each raw product version (see :func:`silver_products`)."""
-    w = Window.partitionBy(fold_key("prd_key")).orderBy(
+def product_version_order() -> list[F.Column]:
+    """Order of the versions of one raw product key: raw start, then id (then the rest)."""
+    return [
         F.col("prd_start_dt").asc_nulls_first(),
         F.col("prd_id").asc_nulls_first(),
         F.col("prd_nm").asc_nulls_first(),
         F.col("prd_cost").asc_nulls_first(),
         F.col("prd_line").asc_nulls_first(),
         F.col("prd_end_dt").asc_nulls_first(),
-    )
-    return F.date_sub(F.lead(F.col("prd_start_dt")).over(w).cast("date"), 1)
+    ]
+
 
+def with_product_end_dates(bronze: DataFrame, out_col: str = "__end", max_group_rows: int | None = None) -> DataFrame:
+    """Raw product versions with their rebuilt end date in ``out_col``.
 
-def silver_products(bronze: DataFrame) -> DataFrame:
+    Versions are the rows sharing the raw, unsplit key (folded); each ends the day before
+    the next one starts and the last stays open.
+    """
+    kwargs = {} if max_group_rows is None else {"max_group_rows": max_group_rows}
+    return derive_end_dates(bronze, fold_key("prd_key"), product_version_order(), "prd_start_dt", out_col, **kwargs)
+
+
+def silver_products(bronze: DataFrame, max_group_rows: int | None = None) -> DataFrame:
     """Product versions with split keys, filled cost, decoded line and rebuilt ranges.
 
-    Versions are the rows sharing the raw, unsplit key (folded), ordered by raw start then
-    ``prd_id``; each ends the day before the next one starts and the last stays open.  The
-    window reads the raw key, so it is computed in the same ``select`` as the key split.
+    The end dates are derived on the raw key before it is split, since versions are
+    grouped by the raw key.
     """
+    ended = with_product_end_dates(bronze, "__end", max_group_rows)
     cat_id, number = split_key_parts(F.col("prd_key"))
-    return bronze.select(
+    return ended.select(
         "prd_id",
         cat_id.alias("cat_id"),
         number.alias("prd_key"),
@@ -88,7 +97,7 @@ def silver_products(bronze: DataFrame) -> DataFrame:
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
         decode_code("prd_line", PRODUCT_LINE, UNKNOWN).alias("prd_line"),
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-        product_end_dates(bronze).alias("prd_end_dt"),
+        F.col("__end").alias("prd_end_dt"),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -170,3 +171,39 @@ def test_surrogate_keys_are_dense_and_ordered(spark, parts):
     assert [r.k for r in got] == list(range(1, 501))
     xs = [(r.x, "" if r.y is None else r.y) for r in got]
     assert xs == sorted(xs)
+
+
+def test_split_version_ranges_equal_window(spark):
+    ts = dt.datetime
+    # Made-up versions: one key holds most rows, so the split path ranks it across tasks.
+    rows = [(i, "AA-AA-HOT", "Hot", i, "M", ts(2020, 1, 1) + dt.timedelta(days=i // 3), None) for i in range(300)]
+    rows += [(1000 + i, f"BB-BB-K{i % 7}", "Cold", 1, "R", ts(2021, 1, 1) + dt.timedelta(days=i), None) for i in range(40)]
+    rows += [(2000, "aa-aa-hot ", "Hot", 9, None, ts(2019, 6, 1), None)]
+    df = spark.createDataFrame(rows, BRONZE["crm_prd_info"]).repartition(5)
+    window = {(r.prd_id, r.prd_nm): r.prd_end_dt for r in silver.silver_products(df).collect()}
+    split = {(r.prd_id, r.prd_nm): r.prd_end_dt for r in silver.silver_products(df, max_group_rows=10).collect()}
+    assert window == split
+    assert window[(2000, "Hot")] == D(2019, 12, 31)
+
+
+def test_salted_dimension_join_equals_plain_join(spark):
+    from strata.operators.joins import resolve_dimension_keys
+
+    # Made-up facts: customer 7 holds a third of all lines, 99 has no dimension row.
+    facts = [(i, 7 if i % 3 == 0 else (99 if i % 50 == 1 else i % 40)) for i in range(3000)]
+    fact = spark.createDataFrame(facts, "line long, cust long").repartition(6)
+    dim = spark.createDataFrame([(c, 1000 + c) for c in range(40)] + [(7, 2007)], "cid long, ckey long")
+    plain = Counter(tuple(r) for r in fact.join(dim, fact.cust == dim.cid, "left").select("line", "ckey").collect())
+    salted_df = resolve_dimension_keys(fact, [(dim, F.col("cust"), F.col("cid"))], max_rows=0)
+    salted = Counter(tuple(r) for r in salted_df.select("line", "ckey").collect())
+    assert salted == plain
+    plan = salted_df._jdf.queryExecution().optimizedPlan().toString()
+    assert "__salt" in plan
+
+
+def test_not_in_does_not_shuffle_child_when_orphans_are_few(spark):
+    child = spark.createDataFrame([(i % 30,) for i in range(2000)] + [(None,)], "k int")
+    parent = spark.createDataFrame([(i,) for i in range(25)], "p int")
+    out = keys_not_in(child, F.col("k"), parent, F.col("p"))
+    assert sorted(r.k for r in out.collect()) == sorted([i % 30 for i in range(2000) if i % 30 >= 25])
+    assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString()
