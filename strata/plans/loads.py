@@ -58,7 +58,7 @@ def load_bronze(
     for spec in feeds.FEEDS:
         start = time.monotonic()
         try:
-            parsed = feeds.parse_feed(feeds.delivered_lines(feed_lines, spec.prefix), spec)
+            parsed = feeds.parse_feed(feed_lines, spec)
             rejected = feeds.rejected_rows(parsed)
             n_rejected = warehouse.replace(rejected, "bronze", f"{spec.table}_rejects")
             if n_rejected > max_errors:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +57,7 @@ def append_new_files(
     if todo.isEmpty():
         return 0
     lines = feed_lines.join(broadcast_if_small(todo), "file_name", "left_semi")
-    parsed = feeds.parse_feed(feeds.delivered_lines(lines, spec.prefix), spec)
+    parsed = feeds.parse_feed(lines, spec)
     warehouse.append(feeds.rejected_rows(parsed), layer, f"{spec.table}_rejects", meta=todo)
     return warehouse.append(
         feeds.accepted_rows(parsed, spec, keep_source=False),
@@ -86,9 +87,10 @@ def merge_customer_changes(
     table = schemas.SILVER["crm_cust_info"]
     stored = warehouse.read("silver", "crm_cust_info", table)
     accepted, _ = feeds.ingest_feed(feed_lines, feeds.CUSTOMERS)
+    # Used by the size check, the anti-join and the union: computed once.
     delivered = stamp_load_time(
         silver.silver_customers(accepted.drop("file_name", "line_no")), loaded_at
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     touched = broadcast_if_small(delivered.select(F.col("cst_id").alias("__id")).distinct())
     keep = stored.join(touched, F.col("cst_id") == F.col("__id"), "left_anti")
     contenders = stored.join(touched, F.col("cst_id") == F.col("__id"), "left_semi").withColumn(
@@ -157,7 +159,8 @@ def merge_sales_corrections(
     loaded_at = loaded_at or load_time()
     table = schemas.SILVER["crm_sales_details"]
     stored = warehouse.read("silver", "crm_sales_details", table)
-    latest = latest_delivered_sales(feed_lines)
+    # Used by the size check, the anti-join and the union: computed once.
+    latest = latest_delivered_sales(feed_lines).persist(StorageLevel.MEMORY_AND_DISK)
     keys = broadcast_if_small(latest.select("__ord", "__prd"))
     keep = stored.join(
         keys,

@@ -1,9 +1,9 @@
 """Parsing delivered CSV feed files into typed bronze rows, with a quarantine of bad lines.
 
-Feed files arrive as text lines (``file_name, line_no, line``).  Parsing is one Spark
-projection per line: the trailing CR is removed, the line is split at every comma (quotes
-are ordinary characters), and each field is validated against its declared type with
-built-in expressions.  A line that fails any rule is not dropped silently: it is routed to
+Feed files arrive as text lines (``file_name, line_no, line``).  Parsing is a projection per
+line around one de-duplicating aggregate: the trailing CR is removed, the line is split at
+every comma (quotes are ordinary characters), and each field is validated against its
+declared type with built-in expressions.  A line that fails any rule is not dropped silently: it is routed to
 the quarantine with a readable reason.  Nothing here infers a schema.
 """
 
@@ -66,19 +66,6 @@ _INT_TEXT = r"^-?[0-9]+\z"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def delivered_lines(feed_lines: DataFrame, prefix: str) -> DataFrame:
-    """Lines of the files whose name starts with ``prefix``; a file delivered twice counts once.
-
-    Rows equal in ``(file_name, line_no)`` are copies, so one of each is kept.  The
-    de-duplication is a grouped aggregate keyed by file and line, which spreads even a
-    file delivered many times evenly over tasks.
-    """
-    return (
-        feed_lines.where(F.col("file_name").startswith(prefix))
-        .dropDuplicates(["file_name", "line_no"])
-    )
-
-
 def _field_ok(text: Column, kind: str) -> Column:
     empty = text == F.lit("")
     if kind in ("int", "bigint"):
@@ -99,22 +86,35 @@ def _field_value(text: Column, kind: str) -> Column:
     return value
 
 
-def parse_feed(lines: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Parse data lines (line 1, the header, is skipped) into typed fields plus a reject reason.
+def parse_feed(feed_lines: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Parse the data lines of one feed into typed fields plus a reject reason.
+
+    Takes delivered lines of any feeds; keeps the files of ``spec`` and skips line 1 (the
+    header).  A file delivered twice counts once: copies of a ``(file_name, line_no)`` are
+    merged by a grouped aggregate.  Output: ``file_name, line_no, line``, the feed's typed
+    columns, and ``reason`` (NULL for an accepted line).
 
-    Output: ``file_name, line_no, line``, the feed's typed columns, and ``reason`` (NULL for an
-    accepted line).  Everything happens in one projection, so parsing is map-only.
+    The line is split into fields once, before that aggregate, and the fields leave it as an
+    aggregate result.  The reject rules then read the materialized fields: a filter on
+    ``reason`` cannot be pushed below the aggregate, so the split is never recomputed inside
+    it.  Everything else is map-only.
     """
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
-    parts = F.split(text, ",", -1)
     n = len(spec.fields)
-    data = lines.where(F.col("line_no") > 1).select(
-        "file_name", "line_no", "line", text.alias("__text"), parts.alias("__parts")
+    split = (
+        feed_lines.where(F.col("file_name").startswith(spec.prefix) & (F.col("line_no") > 1))
+        .select("file_name", "line_no", "line", (text == F.lit("")).alias("__blank"), F.split(text, ",", -1).alias("__parts"))
+        .groupBy("file_name", "line_no")
+        .agg(
+            F.first("line").alias("line"),
+            F.first("__blank").alias("__blank"),
+            F.first("__parts").alias("__parts"),
+        )
     )
     field = [F.col("__parts").getItem(i) for i in range(n)]
     too_long = F.exists(F.col("__parts"), lambda x: F.length(x) > MAX_FIELD_CHARS)
     reason = (
-        F.when(F.col("__text") == F.lit(""), F.lit("blank line"))
+        F.when(F.col("__blank"), F.lit("blank line"))
         .when(
             F.size("__parts") != n,
             F.format_string(f"expected {n} fields, found %d", F.size("__parts")),
@@ -128,7 +128,7 @@ def parse_feed(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     typed = [
         F.when(valid, _field_value(f, kind)).alias(name) for (name, kind), f in zip(spec.fields, field)
     ]
-    return data.select("file_name", "line_no", "line", *typed, reason.alias("reason"))
+    return split.select("file_name", "line_no", "line", *typed, reason.alias("reason"))
 
 
 def accepted_rows(parsed: DataFrame, spec: FeedSpec, keep_source: bool = True) -> DataFrame:
@@ -146,7 +146,7 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
 
 def ingest_feed(feed_lines: DataFrame, spec: FeedSpec) -> tuple[DataFrame, DataFrame]:
     """Accepted typed rows and rejected lines of one feed."""
-    parsed = parse_feed(delivered_lines(feed_lines, spec.prefix), spec)
+    parsed = parse_feed(feed_lines, spec)
     return accepted_rows(parsed, spec), rejected_rows(parsed)
 
 
@@ -154,7 +154,7 @@ def feed_rejects(feed_lines: DataFrame) -> DataFrame:
     """Rejected data lines of all CRM feeds, as one quarantine."""
     out = None
     for spec in FEEDS:
-        rej = rejected_rows(parse_feed(delivered_lines(feed_lines, spec.prefix), spec))
+        rej = rejected_rows(parse_feed(feed_lines, spec))
         out = rej if out is None else out.unionByName(rej)
     return out
 

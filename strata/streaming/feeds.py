@@ -74,12 +74,15 @@ def _batch_tag(batch_id: int) -> str:
 
 
 def new_lines(batch: DataFrame, warehouse: Warehouse, layer: str, table: str, prefix: str) -> tuple[DataFrame, DataFrame]:
-    """A batch's lines of one feed, minus files already consumed, and the batch's file names."""
+    """A batch's lines of one feed, minus files already consumed, and the batch's file names.
+
+    Copies inside the batch are merged when the lines are parsed (:func:`feeds.parse_feed`).
+    """
     lines = batch.where(F.col("file_name").startswith(prefix))
     done = warehouse.read_meta(layer, table, LEDGER).distinct()
     fresh = lines.join(broadcast_if_small(done), "file_name", "left_anti")
     files = fresh.select("file_name").distinct()
-    return feeds.delivered_lines(fresh, prefix), files
+    return fresh, files
 
 
 def run_stream(
@@ -259,7 +262,7 @@ def customer_changes_batch(
         done = warehouse.read_meta(layer, table, LEDGER).distinct()
         lines = batch.where(F.col("file_name").startswith(feeds.CUSTOMERS.prefix))
         fresh = lines.join(broadcast_if_small(done), "file_name", "left_anti")
-        parsed = feeds.parse_feed(feeds.delivered_lines(fresh, feeds.CUSTOMERS.prefix), feeds.CUSTOMERS)
+        parsed = feeds.parse_feed(fresh, feeds.CUSTOMERS)
         parsed = parsed.checkpoint(eager=True)
         warehouse.append(feeds.rejected_rows(parsed), layer, f"{table}_rejects", tag=tag)
         loaded_at = load_time()

@@ -207,3 +207,17 @@ def test_not_in_does_not_shuffle_child_when_orphans_are_few(spark):
     out = keys_not_in(child, F.col("k"), parent, F.col("p"))
     assert sorted(r.k for r in out.collect()) == sorted([i % 30 for i in range(2000) if i % 30 >= 25])
     assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_int_dates_agree_with_pattern_parser(spark):
+    import random
+
+    rnd = random.Random(5)
+    values = [rnd.randint(-99_999_999, 199_999_999) for _ in range(3000)]
+    values += [rnd.randint(1000, 9999) * 10000 + rnd.randint(0, 14) * 100 + rnd.randint(0, 32) for _ in range(5000)]
+    values += [20000229, 19000229, 21000229, 20240229, 10000101, 99991231, 99999999, 10000000]
+    df = spark.createDataFrame([(v,) for v in values], "d int")
+    text = F.col("d").cast("string")
+    by_pattern = F.when((F.col("d") > 0) & (F.length(text) == 8), F.try_to_date(text, "yyyyMMdd"))
+    rows = df.select(int_to_date("d").alias("a"), by_pattern.alias("b")).collect()
+    assert all(r.a == r.b for r in rows)
