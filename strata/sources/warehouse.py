@@ -86,17 +86,24 @@ class Warehouse:
     def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
+    def _committed_names(self, base: str) -> set[str]:
+        """Names of the committed segments below ``base``: one glob for every marker."""
+        fs, p = self._path(f"{base}/*/{MARKER}")
+        found = fs.globStatus(p)
+        return {st.getPath().getParent().getName() for st in (found or [])}
+
     def segments(self, layer: str, table: str, committed: bool = True) -> list[Segment]:
         base = self.table_dir(layer, table)
+        names = self._list_dirs(base)
+        if committed:
+            done = self._committed_names(base)
+            names = [n for n in names if n in done]
         out = []
-        for name in self._list_dirs(base):
+        for name in names:
             parts = name.split("-", 2)
             if len(parts) != 3 or not parts[0].isdigit():
                 continue
-            seg = Segment(int(parts[0]), parts[1], f"{base}/{name}")
-            if committed and not self._exists(f"{seg.path}/{MARKER}"):
-                continue
-            out.append(seg)
+            out.append(Segment(int(parts[0]), parts[1], f"{base}/{name}"))
         return sorted(out, key=lambda s: (s.seq, s.path))
 
     def live_segments(self, layer: str, table: str) -> list[Segment]:
