@@ -156,6 +156,12 @@ def top_products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_products_by_category(L.fact_sales, L.dim_products, k=5)
 
 
+def sales_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, lines and amount per customer age band at order time and order year."""
+    L = _layers(spark, source_dir)
+    return reports.sales_by_age_band(L.fact_sales, L.dim_customers)
+
+
 def new_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.new_customers_by_month(_layers(spark, source_dir).dim_customers)
 

@@ -156,3 +156,38 @@ def approx_heavy_customers(sales: DataFrame, min_share: float = 0.01) -> DataFra
     return heavy_hitters(sales, "sls_cust_id", min_share, "lines_estimate").select(
         "sls_cust_id", F.col("lines_estimate").cast("bigint")
     )
+
+
+# Upper age bounds (exclusive) and labels of the customer age bands; older customers fall in
+# the last band, and a missing or negative age is 'unknown'.
+AGE_BANDS = ((25, "under 25"), (35, "25-34"), (45, "35-44"), (55, "45-54"), (65, "55-64"))
+OLDEST_BAND = "65 and over"
+
+
+def age_on(birthdate: F.Column, day: F.Column) -> F.Column:
+    """Completed years between ``birthdate`` and ``day`` (NULL when either is NULL)."""
+    before_birthday = (F.month(day) < F.month(birthdate)) | (
+        (F.month(day) == F.month(birthdate)) & (F.dayofmonth(day) < F.dayofmonth(birthdate))
+    )
+    return F.year(day) - F.year(birthdate) - F.when(before_birthday, 1).otherwise(0)
+
+
+def age_band(age: F.Column) -> F.Column:
+    out = F.when(age.isNull() | (age < 0), F.lit("unknown"))
+    for upper, label in AGE_BANDS:
+        out = out.when(age < upper, F.lit(label))
+    return out.otherwise(F.lit(OLDEST_BAND))
+
+
+def sales_by_age_band(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Customers, lines and amount per customer age band (age at the order date) and order year."""
+    cust = broadcast_if_small(dim_customers.select(F.col("customer_key").alias("__ck"), "birthdate"))
+    joined = fact.join(cust, fact["customer_key"] == F.col("__ck"), "left")
+    return joined.groupBy(
+        age_band(age_on(F.col("birthdate"), F.col("order_date"))).alias("age_band"),
+        F.year("order_date").cast("int").alias("order_year"),
+    ).agg(
+        F.countDistinct("customer_key").alias("customers"),
+        F.count(F.lit(1)).alias("lines"),
+        _sum_or_null("sales_amount").alias("sales_amount"),
+    )
