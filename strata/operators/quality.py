@@ -7,12 +7,12 @@ number of findings.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions import fold_key, has_edge_spaces, int_to_date
+from strata.functions import fold_key, has_edge_spaces
 from strata.operators.aggregates import count_by_key, distinct_rows, sort_rows
 from strata.operators.joins import keys_not_in
 
@@ -163,10 +163,3 @@ def audit_source_conflicts(joined: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Distinct combinations of competing source values and the resolved value, sorted."""
     return sort_rows(distinct_rows(joined, list(cols)), list(cols))
 
-
-def sequence_parsed(cols: Sequence[str]) -> list[Column]:
-    """Integer dates parsed with the silver rule, for display beside raw checks."""
-    return [int_to_date(c) for c in cols]
-
-
-CheckFn = Callable[..., DataFrame]

@@ -54,10 +54,6 @@ def check_category_ids(categories: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- white space
-def customer_whitespace(customers: DataFrame) -> Column:
-    return Q.whitespace_predicate(CUSTOMER_TEXT)
-
-
 def check_customer_whitespace(customers: DataFrame) -> DataFrame:
     return Q.check_whitespace(customers, CUSTOMER_TEXT)
 
