@@ -138,20 +138,24 @@ def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------------- star reports
 def sales_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, lines, quantity and amount per customer country and order year."""
     L = _layers(spark, source_dir)
     return reports.sales_by_country_year(L.fact_sales, L.dim_customers)
 
 
 def sales_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and amount per product category, subcategory and order month."""
     L = _layers(spark, source_dir)
     return reports.sales_by_category_month(L.fact_sales, L.dim_products)
 
 
 def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: distinct orders, lines, amount, first and last order dates."""
     return reports.customer_order_summary(_layers(spark, source_dir).fact_sales)
 
 
 def top_products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five products with the highest sales amount in each category."""
     L = _layers(spark, source_dir)
     return reports.top_products_by_category(L.fact_sales, L.dim_products, k=5)
 
@@ -163,118 +167,145 @@ def sales_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def new_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customers per record-creation month and country."""
     return reports.new_customers_by_month(_layers(spark, source_dir).dim_customers)
 
 
 def shipping_lag_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, mean days to ship and negative lags per order month, from silver sales."""
     return reports.shipping_lag_by_month(_layers(spark, source_dir).silver("crm_sales_details"))
 
 
 def approx_distinct_customers_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers per product (HyperLogLog++, 1% error)."""
     return reports.approx_distinct_customers_by_product(_layers(spark, source_dir).fact_sales)
 
 
 def approx_sales_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of line amounts per category."""
     L = _layers(spark, source_dir)
     return reports.approx_sales_amount_quantiles(L.fact_sales, L.dim_products)
 
 
 def approx_heavy_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers placing at least 1% of all sales lines, with their line counts."""
     return reports.approx_heavy_customers(_layers(spark, source_dir).bronze("crm_sales_details"))
 
 
 # ----------------------------------------------------------------------- quality checks
 def check_customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids that repeat or are missing in the CRM extract."""
     return checks.check_customer_ids(_layers(spark, source_dir).bronze("crm_cust_info"))
 
 
 def check_product_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product version ids that repeat or are missing in the CRM extract."""
     return checks.check_product_ids(_layers(spark, source_dir).bronze("crm_prd_info"))
 
 
 def check_demographic_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP demographic ids (folded) that repeat or are missing."""
     return checks.check_demographic_ids(_layers(spark, source_dir).bronze("erp_cust_az12"))
 
 
 def check_location_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP location ids (folded) that repeat or are missing."""
     return checks.check_location_ids(_layers(spark, source_dir).bronze("erp_loc_a101"))
 
 
 def check_category_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category ids (folded) that repeat or are missing in the lookup."""
     return checks.check_category_ids(_layers(spark, source_dir).bronze("erp_px_cat_g1v2"))
 
 
 def check_customer_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer rows whose names or codes carry surrounding spaces."""
     return checks.check_customer_whitespace(_layers(spark, source_dir).bronze("crm_cust_info"))
 
 
 def check_product_name_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product rows whose name carries surrounding spaces."""
     return checks.check_product_name_whitespace(_layers(spark, source_dir).bronze("crm_prd_info"))
 
 
 def check_order_number_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines whose order number carries surrounding spaces."""
     return checks.check_order_number_whitespace(_layers(spark, source_dir).bronze("crm_sales_details"))
 
 
 def check_erp_id_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP demographic and location rows whose id carries surrounding spaces."""
     L = _layers(spark, source_dir)
     return checks.check_erp_id_whitespace(L.bronze("erp_cust_az12"), L.bronze("erp_loc_a101"))
 
 
 def check_category_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category rows with surrounding spaces in any column."""
     return checks.check_category_whitespace(_layers(spark, source_dir).bronze("erp_px_cat_g1v2"))
 
 
 def check_product_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product versions whose cost is negative or missing."""
     return checks.check_product_costs(_layers(spark, source_dir).bronze("crm_prd_info"))
 
 
 def check_product_validity_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product versions whose source end date lies before their start."""
     return checks.check_product_validity_ranges(_layers(spark, source_dir).bronze("crm_prd_info"))
 
 
 def check_order_date_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines whose integer order date is implausible."""
     return checks.check_order_date_values(_layers(spark, source_dir).bronze("crm_sales_details"))
 
 
 def check_nonpositive_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines whose integer order date is zero or negative."""
     return checks.check_nonpositive_order_dates(_layers(spark, source_dir).bronze("crm_sales_details"))
 
 
 def check_sales_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines ordered after their ship or due date."""
     return checks.check_sales_date_order(_layers(spark, source_dir).bronze("crm_sales_details"))
 
 
 def check_sales_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct amount, quantity and price triples that are inconsistent or not positive."""
     return checks.check_sales_measures(_layers(spark, source_dir).bronze("crm_sales_details"))
 
 
 def check_birthdate_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct ERP birth dates before 1925 or after the run's clock."""
     L = _layers(spark, source_dir)
     return checks.check_birthdate_bounds(L.bronze("erp_cust_az12"), L.as_of)
 
 
 def check_sales_customer_refs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales lines whose customer id is NOT IN the cleansed customers."""
     L = _layers(spark, source_dir)
     return checks.check_sales_customer_refs(L.bronze("crm_sales_details"), L.silver("crm_cust_info"))
 
 
 def check_sales_product_refs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales lines whose product number is NOT IN any cleansed product version."""
     L = _layers(spark, source_dir)
     return checks.check_sales_product_refs(L.bronze("crm_sales_details"), L.silver("crm_prd_info"))
 
 
 def check_demographic_refs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP demographic rows whose cleaned id is NOT IN the cleansed customer numbers."""
     L = _layers(spark, source_dir)
     return checks.check_demographic_refs(L.bronze("erp_cust_az12"), L.silver("crm_cust_info"))
 
 
 def check_location_refs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP location rows whose cleaned id is NOT IN the cleansed customer numbers."""
     L = _layers(spark, source_dir)
     return checks.check_location_refs(L.bronze("erp_loc_a101"), L.silver("crm_cust_info"))
 
 
 def check_customer_join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids with more than one row after joining both ERP tables."""
     L = _layers(spark, source_dir)
     return checks.check_customer_join_fanout(
         L.silver("crm_cust_info"), L.silver("erp_cust_az12"), L.silver("erp_loc_a101")
@@ -282,32 +313,39 @@ def check_customer_join_fanout(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def check_product_join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current product numbers with more than one row after joining the lookup."""
     L = _layers(spark, source_dir)
     return checks.check_product_join_fanout(L.silver("crm_prd_info"), L.silver("erp_px_cat_g1v2"))
 
 
 def audit_gender_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct CRM, ERP and resolved gender combinations."""
     L = _layers(spark, source_dir)
     return checks.audit_gender_sources(L.silver("crm_cust_info"), L.silver("erp_cust_az12"))
 
 
 def audit_customer_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's raw marital status and gender beside their silver labels."""
     return checks.audit_customer_codes(_layers(spark, source_dir).bronze("crm_cust_info"))
 
 
 def audit_product_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product row's raw line code beside its silver label."""
     return checks.audit_product_lines(_layers(spark, source_dir).bronze("crm_prd_info"))
 
 
 def audit_erp_gender_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw ERP gender beside its unified label."""
     return checks.audit_erp_gender_values(_layers(spark, source_dir).bronze("erp_cust_az12"))
 
 
 def audit_country_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw ERP country beside its standardized name."""
     return checks.audit_country_values(_layers(spark, source_dir).bronze("erp_loc_a101"))
 
 
 def profile_code_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct stored values of the coded columns."""
     L = _layers(spark, source_dir)
     return checks.profile_code_domains(
         L.bronze("crm_cust_info"), L.bronze("crm_prd_info"), L.bronze("erp_px_cat_g1v2")
@@ -329,6 +367,7 @@ def bronze_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Findings of the checks that apply to cleansed data, over the silver tables."""
     L = _layers(spark, source_dir)
     return checks.silver_quality_report(spark, L.silver, L.as_of)
 
@@ -343,14 +382,17 @@ def gold_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------------- delivered feeds
 def ingest_sales_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted delivered sales lines as typed bronze rows."""
     return feeds.ingest_feed(read_feed_lines(spark, source_dir), feeds.SALES)[0]
 
 
 def ingest_customer_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted delivered customer lines as typed bronze rows."""
     return feeds.ingest_feed(read_feed_lines(spark, source_dir), feeds.CUSTOMERS)[0]
 
 
 def ingest_product_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted delivered product lines as typed bronze rows."""
     return feeds.ingest_feed(read_feed_lines(spark, source_dir), feeds.PRODUCTS)[0]
 
 
@@ -369,12 +411,14 @@ def incremental_sales_append(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver customers after upserting the delivered customer records."""
     w = run_warehouse(spark, "merge-customers")
     _seed_silver(w, _layers(spark, source_dir), "crm_cust_info")
     return merges.merge_customer_changes(w, read_feed_lines(spark, source_dir))
 
 
 def merge_product_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver products after adding the delivered versions and rebuilding end dates."""
     w = run_warehouse(spark, "merge-products")
     L = _layers(spark, source_dir)
     _seed_bronze(w, L, "crm_prd_info")
@@ -382,6 +426,7 @@ def merge_product_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def merge_sales_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver sales after upserting the delivered lines by order and product."""
     w = run_warehouse(spark, "merge-sales")
     _seed_silver(w, _layers(spark, source_dir), "crm_sales_details")
     return merges.merge_sales_corrections(w, read_feed_lines(spark, source_dir))
