@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.materialize import materialize
+
 # Largest row count a dimension or lookup may have to be broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -172,7 +173,7 @@ def keys_not_in(
     keyed = child.withColumn("__child_key", child_key)
     child_keys = keyed.select("__child_key").where(F.col("__child_key").isNotNull()).distinct()
     parent_keys = parent.select(parent_key.alias("__parent_key")).distinct()
-    orphans = child_keys.join(
-        parent_keys, F.col("__child_key") == F.col("__parent_key"), "left_anti"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    orphans = materialize(
+        child_keys.join(parent_keys, F.col("__child_key") == F.col("__parent_key"), "left_anti")
+    )
     return keyed.join(broadcast_if_small(orphans, max_rows), "__child_key", "left_semi").drop("__child_key")

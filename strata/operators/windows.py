@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
+
+from strata.operators.materialize import materialize
 
 
 def latest_per_key(
@@ -127,11 +128,9 @@ def assign_surrogate_keys(
             F.shiftright(F.col("__mid"), 33).alias("__part"),
             F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1)).alias("__pos"),
         )
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    # The checkpoint job reads the persisted rows instead of sorting a second time.
-    tagged = sorted_rows.checkpoint(eager=True)
-    sorted_rows.unpersist()
+    # Computed once and fixed in the shared folder, so the partition layout cannot change.
+    tagged = materialize(sorted_rows)
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition: the running sum is over at most a few thousand rows.
     offsets = counts.select(

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.functions import fold_key
 from strata.operators.joins import broadcast_if_small
+from strata.operators.materialize import materialize
 from strata.operators.windows import latest_per_key
 from strata.plans import silver
 from strata.session import load_time
@@ -88,9 +88,9 @@ def merge_customer_changes(
     stored = warehouse.read("silver", "crm_cust_info", table)
     accepted, _ = feeds.ingest_feed(feed_lines, feeds.CUSTOMERS)
     # Used by the size check, the anti-join and the union: computed once.
-    delivered = stamp_load_time(
-        silver.silver_customers(accepted.drop("file_name", "line_no")), loaded_at
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    delivered = materialize(
+        stamp_load_time(silver.silver_customers(accepted.drop("file_name", "line_no")), loaded_at)
+    )
     touched = broadcast_if_small(delivered.select(F.col("cst_id").alias("__id")).distinct())
     keep = stored.join(touched, F.col("cst_id") == F.col("__id"), "left_anti")
     contenders = stored.join(touched, F.col("cst_id") == F.col("__id"), "left_semi").withColumn(
@@ -160,7 +160,7 @@ def merge_sales_corrections(
     table = schemas.SILVER["crm_sales_details"]
     stored = warehouse.read("silver", "crm_sales_details", table)
     # Used by the size check, the anti-join and the union: computed once.
-    latest = latest_delivered_sales(feed_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    latest = materialize(latest_delivered_sales(feed_lines))
     keys = broadcast_if_small(latest.select("__ord", "__prd"))
     keep = stored.join(
         keys,
