@@ -105,3 +105,20 @@ def test_fact_keeps_orphans_and_multiplies_duplicates(spark):
     customers = spark.createDataFrame([(10, 1)], "customer_key long, customer_id long")
     got = sorted((r.order_number, r.product_key, r.customer_key) for r in gold.fact_sales(sales, products, customers).collect())
     assert got == [("SO1", 1, 10), ("SO1", 2, 10), ("SO2", None, None), ("SO3", 1, 10), ("SO3", 2, 10)]
+
+
+def test_repartitioning_the_inputs_changes_nothing(spark):
+    from collections import Counter
+
+    L = _layers(spark)
+
+    def star(parts):
+        b = {n: L.bronze(n).repartition(parts) for n in (
+            "crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2")}
+        s = {n: silver.build_silver(n, df, AS_OF) for n, df in b.items()}
+        dc = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+        dp = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+        fact = gold.fact_sales(s["crm_sales_details"], dp, dc)
+        return Counter(tuple(r) for r in fact.collect()), Counter(tuple(r) for r in dc.collect())
+
+    assert star(1) == star(7)
