@@ -113,8 +113,10 @@ def assign_surrogate_keys(
        (partition id in the upper bits, position in the lower 33 bits), in the sorted order.
     3. Checkpoint that result to the shared checkpoint folder, so the partition layout is
        fixed and cannot change if a stage is recomputed after an executor loss.
-    4. Count rows per partition (one small row per partition), turn the counts into running
-       offsets, and broadcast them; the key is offset + position + 1.
+    4. Count rows per partition once (one row per partition, so the summary is bounded by
+       the partition count), turn the counts into running offsets, and broadcast them as a
+       small local table; the key is offset + position + 1.  Later uses of the result only
+       read the checkpoint files.
 
     The key is returned as the first column.
     """
@@ -131,12 +133,16 @@ def assign_surrogate_keys(
     )
     # Computed once and fixed in the shared folder, so the partition layout cannot change.
     tagged = materialize(sorted_rows)
-    counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    # One row per partition: the running sum is over at most a few thousand rows.
-    offsets = counts.select(
-        "__part",
-        (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__offset"),
+    # One row per partition, so the summary is bounded by the partition count, not the data.
+    counts = sorted(
+        (r["__part"], r["__n"])
+        for r in tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n")).collect()
     )
-    return tagged.join(F.broadcast(offsets), "__part").select(
+    offsets, running = [], 0
+    for part, n in counts:
+        offsets.append((part, running))
+        running += n
+    table = df.sparkSession.createDataFrame(offsets, "__part long, __offset long")
+    return tagged.join(F.broadcast(table), "__part").select(
         (F.col("__offset") + F.col("__pos") + 1).cast("bigint").alias(key_col), *cols
     )
