@@ -239,8 +239,9 @@ def profile_code_domains(
 def product_history(products: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Raw versions of chosen product keys beside their rebuilt end dates.
 
-    Without ``keys``, every raw key (folded) with more than one version is shown; the chosen
-    keys are found by a grouped count and applied with a semi-join, never collected.
+    Without ``keys``, the chosen keys are the raw key values stored on more than one row;
+    rows match a chosen key compared upper-cased with trailing spaces ignored.  The keys are
+    found by a grouped count and applied with a semi-join, never collected.
     """
     with_end = S.with_product_end_dates(products, "prd_end_dt_test").select(
         "prd_id", "prd_key", "prd_nm", "prd_start_dt", "prd_end_dt", "prd_end_dt_test"
@@ -249,10 +250,11 @@ def product_history(products: DataFrame, keys: list[str] | None = None) -> DataF
         folded = [k.upper().rstrip(" ") for k in keys]
         return with_end.where(fold_key("prd_key").isin(folded))
     multi = (
-        products.groupBy(fold_key("prd_key").alias("__k"))
+        products.groupBy("prd_key")
         .agg(F.count(F.lit(1)).alias("__n"))
         .where(F.col("__n") > 1)
-        .select("__k")
+        .select(fold_key("prd_key").alias("__k"))
+        .distinct()
     )
     return with_end.join(multi, fold_key("prd_key") == F.col("__k"), "left_semi")
 
