@@ -360,7 +360,12 @@ def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def bronze_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Findings of every check over the raw tables, stored as a table stamped with the run time."""
     L = _layers(spark, source_dir)
-    report = checks.bronze_quality_report(spark, L.bronze, L.silver, L.as_of)
+
+    def parents(name: str) -> DataFrame:
+        # Cleansed customers and products are the parents of several checks: built once.
+        return L.silver_once(name) if name in ("crm_cust_info", "crm_prd_info") else L.silver(name)
+
+    report = checks.bronze_quality_report(spark, L.bronze, parents, L.as_of)
     w = run_warehouse(spark, "bronze-quality")
     w.replace(stamp_load_time(report, load_time(), "checked_at"), "bronze", "quality_report")
     return w.read("bronze", "quality_report").select("check_name", "offending")

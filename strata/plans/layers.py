@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.operators.materialize import materialize
 from strata.plans import gold, silver
 from strata.sources.tables import read_source
 from strata.session import resolve_as_of
@@ -23,6 +24,7 @@ class Layers:
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = resolve_as_of(spark, as_of)
+        self._fixed: dict[str, DataFrame] = {}
 
     def bronze(self, name: str) -> DataFrame:
         return read_source(self.spark, self.source_dir, name)
@@ -30,6 +32,16 @@ class Layers:
     def silver(self, name: str) -> DataFrame:
         return silver.build_silver(name, self.bronze(name), self.as_of)
 
+    def silver_once(self, name: str) -> DataFrame:
+        """The silver table computed a single time per ``Layers`` and fixed in the shared folder.
+
+        For plans that read the same silver table several times (the quality reports use
+        cleansed customers as the parent of four checks), so its shuffle runs once.
+        """
+        if name not in self._fixed:
+            self._fixed[name] = materialize(self.silver(name))
+        return self._fixed[name]
+
     @cached_property
     def dim_customers(self) -> DataFrame:
         return gold.dim_customers(
