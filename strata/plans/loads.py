@@ -178,3 +178,38 @@ def append_silver_sales(
     loaded_at = loaded_at or load_time()
     df = stamp_load_time(silver.silver_sales(bronze_sales), loaded_at)
     return warehouse.append(df, "silver", "crm_sales_details", schema=schemas.SILVER["crm_sales_details"])
+
+
+def refresh_from_files(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    feed_lines: DataFrame,
+    erp_dir: str,
+    as_of: dt.datetime,
+    max_errors: int = 10,
+) -> DataFrame:
+    """The whole chain from delivered files: bronze, then silver, then gold.
+
+    Loads the CRM feeds from their delivered lines and the ERP feeds from the CSV files in
+    ``erp_dir`` into bronze, then rebuilds silver from the stored bronze tables and publishes
+    gold.  A failed bronze feed stops the chain with :class:`LoadError` carrying the report;
+    every table keeps its last successful content.
+    """
+    from strata.sources.csv_feeds import load_erp_feeds
+
+    report = load_bronze(spark, warehouse, feed_lines, max_errors).drop("rejected")
+    erp = load_erp_feeds(spark, warehouse, erp_dir, max_errors).drop("rejected")
+    report = report.unionByName(erp)
+    failed = report.where(F.col("status") != "ok").limit(1).collect()
+    if failed or report.count() < 6:
+        name = failed[0]["table_name"] if failed else "bronze"
+        raise LoadError(f"bronze load failed at {name}", report)
+
+    def bronze_of(name: str) -> DataFrame:
+        return warehouse.read("bronze", name, schemas.BRONZE[name])
+
+    try:
+        rest = refresh_warehouse(spark, warehouse, bronze_of, as_of)
+    except LoadError as exc:
+        raise LoadError(str(exc), report.unionByName(exc.report)) from exc
+    return report.unionByName(rest)

@@ -180,3 +180,37 @@ def test_stream_per_day_does_not_depend_on_batching(spark, scratch, small):
         )
         results.append(rows(got))
     assert results[0] == results[1]
+
+
+def _write_erp_csv(spark, source: str, out: str) -> None:
+    from strata.sources.csv_feeds import ERP_FEEDS
+    from strata.sources.tables import read_source
+
+    for table, file_name in ERP_FEEDS:
+        (
+            read_source(spark, source, table).coalesce(1).write.option("header", True).option("quote", "")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", "").option("emptyValue", "").option("dateFormat", "yyyy-MM-dd")
+            .csv(f"{out}/{file_name}")
+        )
+
+
+def test_refresh_from_files_runs_every_layer(spark, scratch, small):
+    erp = os.path.join(scratch, "erp")
+    _write_erp_csv(spark, small, erp)
+    lines = read_feed_lines(spark, small)
+    w = Warehouse(spark, os.path.join(scratch, "wh"))
+    rejected = {s.table: feeds.ingest_feed(lines, s)[1].count() for s in feeds.FEEDS}
+    if max(rejected.values()) > 10:
+        with pytest.raises(loads.LoadError) as err:
+            loads.refresh_from_files(spark, w, lines, erp, AS_OF)
+        assert "failed" in {r.status for r in err.value.report.collect()}
+        return
+    report = loads.refresh_from_files(spark, w, lines, erp, AS_OF).collect()
+    assert [(r.layer, r.table_name) for r in report][:6] == [
+        ("bronze", "crm_cust_info"), ("bronze", "crm_prd_info"), ("bronze", "crm_sales_details"),
+        ("bronze", "erp_cust_az12"), ("bronze", "erp_loc_a101"), ("bronze", "erp_px_cat_g1v2"),
+    ]
+    assert all(r.status == "ok" for r in report) and len(report) == 15
+    accepted = feeds.ingest_feed(lines, feeds.SALES)[0].count()
+    assert {r.table_name: r.rows for r in report if r.layer == "silver"}["crm_sales_details"] == accepted
