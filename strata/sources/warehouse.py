@@ -219,6 +219,21 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return conform_table(self.spark.read.schema(schema).parquet(*paths), schema)
 
+    def compact(self, layer: str, table: str, meta_schema: T.StructType | None = None) -> int:
+        """Rewrite a table's live segments as one snapshot, keeping content and ledger.
+
+        Tables fed by many appends (one per stream batch) gain one segment each; compacting
+        makes later reads and catalog views touch one folder.  The bookkeeping rows of the
+        live segments move into the snapshot, so ledgers stay complete.  Older segments are
+        left in place, as with every write.  Returns the rows written.
+        """
+        segs = self.live_segments(layer, table)
+        if len(segs) <= 1:
+            return 0
+        data = self.spark.read.parquet(*[s.data for s in segs])
+        meta = self.read_meta(layer, table, meta_schema) if meta_schema is not None else None
+        return self.replace(data, layer, table, meta=meta)
+
     # ----------------------------------------------------------------- catalog
     def _ensure_namespace(self, layer: str) -> None:
         self.spark.sql(

@@ -28,3 +28,17 @@ def test_snapshots_appends_tags_and_ledgers(spark, scratch):
     assert w.read_meta("silver", "t", ledger.schema).count() == 0
     # The published view follows the live segments.
     assert sorted(r.v for r in spark.table("silver.t").collect()) == [10, 11, 12]
+
+
+def test_compact_keeps_content_and_ledger(spark, scratch):
+    w = Warehouse(spark, os.path.join(scratch, "wh"))
+    ledger_schema = spark.createDataFrame([], "file_name string").schema
+    for i in range(5):
+        w.append(spark.createDataFrame([(i,)], "v int"), "silver", "s",
+                 meta=spark.createDataFrame([(f"f{i}",)], ledger_schema), tag=f"batch{i:012d}")
+    before = sorted(r.v for r in w.read("silver", "s").collect())
+    assert w.compact("silver", "s", ledger_schema) == 5
+    assert len(w.live_segments("silver", "s")) == 1
+    assert sorted(r.v for r in w.read("silver", "s").collect()) == before
+    assert sorted(r.file_name for r in w.read_meta("silver", "s", ledger_schema).collect()) == [f"f{i}" for i in range(5)]
+    assert w.has_tag("silver", "s", "batch000000000003")
