@@ -374,7 +374,12 @@ def bronze_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Findings of the checks that apply to cleansed data, over the silver tables."""
     L = _layers(spark, source_dir)
-    return checks.silver_quality_report(spark, L.silver, L.as_of)
+
+    def tables(name: str) -> DataFrame:
+        # Cleansed customers and products feed several checks each: built once.
+        return L.silver_once(name) if name in ("crm_cust_info", "crm_prd_info") else L.silver(name)
+
+    return checks.silver_quality_report(spark, tables, L.as_of)
 
 
 def gold_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
