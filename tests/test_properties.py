@@ -46,3 +46,45 @@ def test_not_in_matches_sql_semantics(spark, child, parent):
         expected = [k for k in child if k is not None and k not in parent]
         expected_nulls = 0
     assert got == sorted(expected) and got_nulls == expected_nulls
+
+
+# Made-up field values for the test, including malformed ones.
+FIELDS = st.sampled_from(
+    ["", "12", "-3", "0", "2147483647", "2147483648", "-2147483649", "9223372036854775808",
+     "1.5", "x", "\"7\"", " 4", "SO1", "PK-1", "A" * 51, "2027-01-05"]
+)
+
+
+def _accepts(line: str) -> bool:
+    text = line[:-1] if line.endswith("\r") else line
+    if text == "":
+        return False
+    parts = text.split(",")
+    if len(parts) != 9 or any(len(p) > 50 for p in parts):
+        return False
+    limits = [2**63] + [2**31] * 6
+    for p, lim in zip(parts[2:], limits):
+        if p == "":
+            continue
+        body = p[1:] if p.startswith("-") else p
+        if not body.isdigit() or not body.isascii() or not (-lim <= int(p) < lim):
+            return False
+    return True
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(
+    st.tuples(st.lists(FIELDS, min_size=7, max_size=10), st.booleans()), min_size=1, max_size=30))
+def test_sales_feed_parser_matches_rules(spark, lines):
+    from strata.sources import feeds
+
+    texts = [",".join(f) + ("\r" if cr else "") for f, cr in lines]
+    rows = [("sales_details_20270101_s00.csv", 1, "HEADER")] + [
+        ("sales_details_20270101_s00.csv", i + 2, t) for i, t in enumerate(texts)
+    ]
+    df = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    accepted, rejected = feeds.ingest_feed(df, feeds.SALES)
+    got = {r.line_no for r in accepted.collect()}
+    expected = {i + 2 for i, t in enumerate(texts) if _accepts(t)}
+    assert got == expected
+    assert {r.line_no for r in rejected.collect()} == {i + 2 for i in range(len(texts))} - expected
