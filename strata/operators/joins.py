@@ -32,20 +32,67 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 def enrich_entity(
     master: DataFrame,
     satellites: Sequence[tuple[DataFrame, Column | str, Column | str]],
+    max_rows: int = BROADCAST_ROW_LIMIT,
+    hot_share: float = 0.01,
 ) -> DataFrame:
     """Left-join several sources onto a master on conformed keys.
 
     ``satellites`` holds ``(df, master_key, satellite_key)`` triples; keys are columns or
     expressions.  Unmatched attributes are NULL; duplicate satellite keys multiply rows.
+    A satellite within ``max_rows`` is broadcast after a size check, so the master streams
+    through unshuffled.  A larger one goes through :func:`hot_key_left_join`, which keeps a
+    satellite key repeated on a large share of its rows out of any single task.
     """
     out = master
     for sat, mkey, skey in satellites:
         mk = F.col(mkey) if isinstance(mkey, str) else mkey
         sk = F.col(skey) if isinstance(skey, str) else skey
-        out = out.join(sat, mk == sk, "left")
+        small = broadcast_if_small(sat, max_rows)
+        if small is not sat:
+            out = out.join(small, mk == sk, "left")
+        else:
+            out = hot_key_left_join(out, sat, mk, sk, hot_share, max_rows)
     return out
 
 
+def hot_key_left_join(
+    master: DataFrame,
+    satellite: DataFrame,
+    master_key: Column,
+    sat_key: Column,
+    hot_share: float = 0.01,
+    max_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """``master LEFT JOIN satellite`` that stays balanced when a satellite key is hot.
+
+    In a left join the satellite is the side adaptive execution cannot split.  The
+    satellite's keys holding at least ``hot_share`` of its rows are found exactly (a bounded
+    set); rows with other keys join by the ordinary shuffle join, while for hot keys the
+    satellite rows stream and meet a broadcast of the few master rows that carry those keys.
+    Every hot key has satellite rows, so that inner join equals the left join there, and the
+    union equals the plain left join.
+    """
+    from strata.operators.aggregates import heavy_hitters
+
+    hot = heavy_hitters(satellite.select(sat_key.alias("__sk")), "__sk", hot_share, "__n").select(
+        F.col("__sk").alias("__hot")
+    )
+    hot = materialize(hot)
+    if hot.isEmpty():
+        return master.join(satellite, master_key == sat_key, "left")
+    hot_b = F.broadcast(hot)
+    keyed_master = master.withColumn("__mk", master_key)
+    keyed_sat = satellite.withColumn("__skey", sat_key)
+    cold_master = keyed_master.join(hot_b, F.col("__mk") == F.col("__hot"), "left_anti")
+    hot_master = keyed_master.join(hot_b, F.col("__mk") == F.col("__hot"), "left_semi")
+    cold_sat = keyed_sat.join(hot_b, F.col("__skey") == F.col("__hot"), "left_anti")
+    hot_sat = keyed_sat.join(hot_b, F.col("__skey") == F.col("__hot"), "left_semi")
+    cold = cold_master.join(cold_sat, F.col("__mk") == F.col("__skey"), "left")
+    hot_rows = hot_sat.join(broadcast_if_small(hot_master, max_rows), F.col("__skey") == F.col("__mk"), "inner")
+    cols = [*master.columns, *satellite.columns]
+    return cold.select(*cols).unionByName(hot_rows.select(*cols))
+
+
 def lookup_attributes(
     df: DataFrame,
     lookup: DataFrame,

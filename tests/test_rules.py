@@ -221,3 +221,15 @@ def test_int_dates_agree_with_pattern_parser(spark):
     by_pattern = F.when((F.col("d") > 0) & (F.length(text) == 8), F.try_to_date(text, "yyyyMMdd"))
     rows = df.select(int_to_date("d").alias("a"), by_pattern.alias("b")).collect()
     assert all(r.a == r.b for r in rows)
+
+
+def test_hot_satellite_key_left_join_equals_plain_join(spark):
+    from strata.operators.joins import enrich_entity
+
+    # Made-up rows: satellite key 5 repeats on a third of the satellite; 7 has no satellite row.
+    master = spark.createDataFrame([(k, f"m{k}") for k in range(10)] + [(None, "mnull")], "mk int, mv string")
+    sat = spark.createDataFrame([(5, f"s{i}") for i in range(300)] + [(k, f"t{k}") for k in range(10) if k != 7] * 60, "sk int, sv string").repartition(4)
+    plain = Counter(tuple(r) for r in master.join(sat, master.mk == sat.sk, "left").collect())
+    split = enrich_entity(master, [(sat, "mk", "sk")], max_rows=0)
+    assert Counter(tuple(r) for r in split.collect()) == plain
+    assert "__hot" in split._jdf.queryExecution().optimizedPlan().toString()
