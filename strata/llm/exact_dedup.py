@@ -33,6 +33,8 @@ def first_seen(spark: SparkSession, arrivals: str, schema, state: str, landed: s
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB", "8")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     entries = (session.readStream.schema(schema).parquet(arrivals).groupBy("digest")
                .agg(F.min(F.struct("doc_id", "locator")).alias("first"), F.count("*").alias("group_size")))
 
@@ -89,6 +91,6 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
 def _landing(spark: SparkSession) -> str:
     """A folder with an empty first batch, so that a stream without rows still leaves a table."""
     path = fresh_path(spark, "entries")
-    empty = "digest string, first struct<doc_id: bigint, locator: string>, group_size bigint"
-    spark.createDataFrame([], empty).write.parquet(f"{path}/batch=-1")
+    spark.range(0).selectExpr("'' AS digest", "struct(id AS doc_id, '' AS locator) AS first", "id AS group_size"
+                              ).write.parquet(f"{path}/batch=-1")
     return path

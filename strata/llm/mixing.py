@@ -59,8 +59,7 @@ def split_among_shards(draws: DataFrame, levels: int, seed: int) -> DataFrame:
     return draws
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-        shard_levels: int = 4, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, **options) -> DataFrame:
     """Decide how often each document enters the mix, and in which output shards.
 
     Adds a column ``mix`` to ``docs``, a struct of size (words), source_size, target (words of
@@ -72,8 +71,18 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     Null sources form one source. Null and empty texts have size 0 and add no words. A table
     without words takes nothing, and an empty table gives an empty result. Rows that repeat
     a doc_id are drawn each on their own. A column of ``docs`` named ``mix`` is replaced.
+    The options are those of ``planned``.
     """
-    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "mix"]).alias("row")
+    return planned(docs, **options).select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "mix"], "mix")
+
+
+def planned(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
+            shard_levels: int = 4, seed: int = 0) -> DataFrame:
+    """Each document as a struct ``row`` beside its ``mix``, which ``mix`` describes.
+
+    ``shard_levels`` makes two to that power shards; another ``seed`` draws another mix.
+    """
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     rows = docs.select(own, F.col("doc_id").alias("doc_id"), F.col("source").alias("source"),
                        word_count(F.col("text")).alias("size"),
                        F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).alias("block"))
@@ -100,7 +109,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     copies = F.col("passes") + (F.col("before") < F.col("room")).cast("int")
     return (rows.withColumn("before", before).alias("r").join(plan.alias("p"), null_safe("r", "p"))
             .withColumn("copies", copies)
-            .select("row.*", F.struct(
+            .select("row", F.struct(
                 "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"),
                 (F.col("copies") * F.col("size")).alias("taken"),
                 F.slice(F.coalesce("all_shards", F.array().cast("array<int>")), F.lit(1), F.col("copies")).alias("shards"),
@@ -109,7 +118,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
 
 def draw_mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each document as often as ``mix`` takes it, in shards shuffled locally."""
-    drawn = mix(docs, **options).withColumn("shard", F.explode("mix.shards"))
-    place = F.xxhash64("doc_id", "shard")
+    drawn = planned(docs, **options).select("row", F.explode("mix.shards").alias("shard"))
+    place = F.xxhash64("row.doc_id", "shard")
     return (drawn.repartition("shard", F.pmod(place, F.lit(64))).sortWithinPartitions("shard", place)
-            .drop("mix", "shard"))
+            .select(*[F.col("row")[c].alias(c) for c in docs.columns]))

@@ -123,7 +123,7 @@ def features(text: str, start: int, end: int) -> list[str]:
         found.append(f"luhn {luhn(digits)}")
     if named:
         found.append(f"named {named[1].lower()}")
-    if len(digits) > 2 and re.fullmatch(r"[A-Z0-9]{12,}", span) and not span.isdigit():
+    if re.fullmatch(r"[A-Z0-9]{12,}", span) and not span.isdigit():
         found.append(f"upper code {span[:4]}")
     return found
 
@@ -216,7 +216,7 @@ def train(docs: DataFrame, sample: int = 1500, rounds: int = 4) -> SemiMarkovFie
     return field
 
 
-def find_personal_data(docs: DataFrame, field: SemiMarkovField | None = None, margin: float = 3.0) -> DataFrame:
+def find_personal_data(docs: DataFrame, field: SemiMarkovField | None = None, margin: float = 1.0) -> DataFrame:
     """Spans of personal data per document: doc_id, spans (array of start, end, kind, proven).
 
     Proven spans come from validated patterns and always stay; they may overlap between kinds.

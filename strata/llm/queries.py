@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import byte_bpe, chat, exact_dedup, mixing, outliers, pii
+from strata.llm import byte_bpe, chat, exact_dedup, mixing, near_dedup, outliers, pii, toxicity
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -71,3 +71,17 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     return pii.find_personal_data(table(spark, source_dir, "documents")).select(
         "doc_id", *[count(kind).alias(f"n_{kind}") for kind in pii.PATTERN_KINDS],
         F.sha2(joined(proven).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles."""
+    return near_dedup.near_duplicates(table(spark, source_dir, "documents"), size=3, percent=85)
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of every document; a third of the labels is held out."""
+    docs = table(spark, source_dir, "documents")
+    model = toxicity.train(docs, table(spark, source_dir, "labels"))
+    scored = docs.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"),
+                         toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
