@@ -10,7 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import byte_bpe, chat, exact_dedup, mixing, near_dedup, outliers, pii, toxicity
+from strata.llm import (byte_bpe, chat, exact_dedup, mixing, near_dedup, outliers, passages, pii, site_quality,
+                        toxicity)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -85,3 +86,13 @@ def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = docs.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"),
                          toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of every document, with the evidence of its source and of its language there."""
+    return site_quality.site_quality(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with an earlier one."""
+    return passages.repeated_passages(table(spark, source_dir, "documents"))
