@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.staging import WHITE, fresh_path, sifted
+from strata.llm.staging import WHITE, fresh_path, sifted, staged
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -69,7 +69,7 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     records = spark.read.schema(records.schema).parquet(arrivals)
     groups = first_seen(spark, arrivals, records.schema, fresh_path(spark, "seen"), _landing(spark))
 
-    repeated = groups.where("group_size > 1")
+    repeated = staged(groups.where("group_size > 1"), "repeated")
     result = records.select("doc_id", "digest").join(repeated, "digest", "left")
     hits = sifted(content, "digest", repeated)
     texts = hits.groupBy("digest", "content").agg(F.min("doc_id").alias("own_keep"), F.count("*").alias("own_size"))
