@@ -5,7 +5,7 @@ The source folder holds the extracts as Parquet tables named after the source ta
 that store tables write them to a warehouse in the cluster's shared folder
 (``spark.checkpoint.dir``); one call is one run, so each call uses a warehouse of its own
 (see :func:`run_warehouse`).  The business clock is the session's ``strata.asOf`` setting or
-``strata.session.DEFAULT_AS_OF``.
+the current time.
 """
 
 from __future__ import annotations
@@ -93,18 +93,24 @@ def append_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------- gold
+def _published_dimension(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Store a dimension and publish it as ``gold.<name>``."""
+    run_warehouse(spark, name).replace(rows, "gold", name, schema=schemas.GOLD[name])
+    return spark.table(f"gold.{name}")
+
+
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension, numbered with dense surrogate keys."""
-    return _layers(spark, source_dir).dim_customers
+    return _published_dimension(spark, "dim_customers", _layers(spark, source_dir).dim_customers)
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension of current versions, numbered with dense surrogate keys."""
-    return _layers(spark, source_dir).dim_products
+    return _published_dimension(spark, "dim_products", _layers(spark, source_dir).dim_products)
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sales fact, published as a view over the stored dimensions."""
+    """The sales fact, stored and published together with its dimensions."""
     w = run_warehouse(spark, "fact-sales")
     loads.load_silver(spark, w, _layers(spark, source_dir).bronze, resolve_as_of(spark))
     loads.publish_gold(spark, w)
@@ -391,19 +397,26 @@ def gold_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------- delivered feeds
+def _ingested(spark: SparkSession, source_dir: str, spec: feeds.FeedSpec) -> DataFrame:
+    """Accepted lines of one feed; its rejected lines are stored as ``bronze.<table>_rejects``."""
+    accepted, rejected = feeds.ingest_feed(read_feed_lines(spark, source_dir), spec)
+    run_warehouse(spark, f"ingest-{spec.table}").replace(rejected, "bronze", f"{spec.table}_rejects")
+    return accepted
+
+
 def ingest_sales_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted delivered sales lines as typed bronze rows."""
-    return feeds.ingest_feed(read_feed_lines(spark, source_dir), feeds.SALES)[0]
+    return _ingested(spark, source_dir, feeds.SALES)
 
 
 def ingest_customer_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted delivered customer lines as typed bronze rows."""
-    return feeds.ingest_feed(read_feed_lines(spark, source_dir), feeds.CUSTOMERS)[0]
+    return _ingested(spark, source_dir, feeds.CUSTOMERS)
 
 
 def ingest_product_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted delivered product lines as typed bronze rows."""
-    return feeds.ingest_feed(read_feed_lines(spark, source_dir), feeds.PRODUCTS)[0]
+    return _ingested(spark, source_dir, feeds.PRODUCTS)
 
 
 def feed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,13 +1,11 @@
-"""Aggregation and sort operators, including bounded-memory heavy-hitter detection."""
+"""Aggregation and sort operators, including exact heavy hitters."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def count_by_key(
@@ -46,37 +44,11 @@ def heavy_hitters(
 ) -> DataFrame:
     """Exact counts of every non-NULL key that holds at least ``min_share`` of the non-NULL rows.
 
-    A key with a share of at least ``s`` of all rows holds a share of at least ``s`` of the
-    rows of at least one partition.  Each task therefore counts its own partition (one Arrow
-    batch at a time) and proposes only the keys above ``s`` locally, at most ``1/s`` per
-    task.  The candidates, a set bounded by ``partitions / s``, are then counted exactly with
-    a semi-join, so the full key space is never shuffled.
+    Counts are combined within each task before the shuffle, so a hot key costs no more than
+    any other.
     """
-    keyed = df.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull())
-    key_type = keyed.schema["__k"].dataType
-    share = float(min_share)
-
-    def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            vc = pdf["__k"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or rows == 0:
-            return
-        hot = counts[counts >= share * rows]
-        yield pd.DataFrame({"__k": hot.index.values})
-
-    candidates = keyed.mapInPandas(
-        propose, T.StructType([T.StructField("__k", key_type, True)])
-    ).distinct()
-    total = keyed.agg(F.count(F.lit(1)).alias("n"))
-    counted = (
-        keyed.join(candidates, "__k", "left_semi")
-        .groupBy("__k")
-        .agg(F.count(F.lit(1)).alias(out_count))
-    )
+    counted = df.groupBy(F.col(key).alias("__k")).agg(F.count(F.col(key)).alias(out_count)).where(F.col("__k").isNotNull())
+    total = df.agg(F.count(F.col(key)).alias("n"))
     n = total.first()["n"]
     return counted.where(F.col(out_count) >= F.lit(share * n)).select(
         F.col("__k").alias(key), F.col(out_count)

@@ -110,23 +110,3 @@ def fact_columns(joined: DataFrame) -> DataFrame:
         F.col("sls_price").alias("price"),
     )
 
-
-# The published fact relation: computed on every read over the stored dimensions and the
-# silver sales table, so it always agrees with the dimensions' stored surrogate keys.
-FACT_SALES_VIEW_SQL = """
-SELECT s.sls_ord_num  AS order_number,
-       p.product_key  AS product_key,
-       c.customer_key AS customer_key,
-       s.sls_order_dt AS order_date,
-       s.sls_ship_dt  AS shipping_date,
-       s.sls_due_dt   AS due_date,
-       s.sls_sales    AS sales_amount,
-       s.sls_quantity AS quantity,
-       s.sls_price    AS price
-FROM silver.crm_sales_details s
-LEFT JOIN (SELECT upper(rtrim(product_number)) AS prod_key, product_key
-           FROM gold.dim_products) p
-       ON upper(rtrim(s.sls_prd_key)) = p.prod_key
-LEFT JOIN (SELECT customer_id, customer_key FROM gold.dim_customers) c
-       ON s.sls_cust_id = c.customer_id
-"""

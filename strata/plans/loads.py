@@ -41,6 +41,14 @@ class FeedRejectLimit(RuntimeError):
     pass
 
 
+class GoldBuildError(RuntimeError):
+    """A gold relation could not be built; ``relation`` names it."""
+
+    def __init__(self, relation: str, cause: Exception) -> None:
+        super().__init__(f"{relation}: {cause}")
+        self.relation = relation
+
+
 def load_bronze(
     spark: SparkSession,
     warehouse: Warehouse,
@@ -56,7 +64,7 @@ def load_bronze(
     """
     report = []
     for spec in feeds.FEEDS:
-        start = time.monotonic()
+        start, n_rejected = time.monotonic(), 0
         try:
             parsed = feeds.parse_feed(feed_lines, spec)
             rejected = feeds.rejected_rows(parsed)
@@ -73,9 +81,8 @@ def load_bronze(
             )
             report.append(("bronze", spec.table, rows, n_rejected, time.monotonic() - start, "ok", None))
         except Exception as exc:  # the report carries the failure; later feeds are skipped
-            n_rej = locals().get("n_rejected", 0)
             report.append(
-                ("bronze", spec.table, 0, int(n_rej), time.monotonic() - start, "failed", _error_text(exc))
+                ("bronze", spec.table, 0, int(n_rejected), time.monotonic() - start, "failed", _error_text(exc))
             )
             break
     return spark.createDataFrame(report, schemas.BRONZE_LOAD_REPORT)
@@ -104,33 +111,33 @@ def load_silver(
 
 
 def publish_gold(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Store both dimensions from the stored silver tables and publish the three relations.
+    """Store both dimensions and the fact from the stored silver tables, then publish all three.
 
-    The dimensions are numbered once and stored, so every read of a published relation
-    gives the same surrogate keys.  The published names switch to the new dimensions only
-    after both are stored; the fact is a view over them and the silver sales table.
+    The dimensions are numbered once and the fact is built from their stored rows, so the
+    three always agree. Published names switch only after all are stored: a failed build
+    raises :class:`GoldBuildError` and leaves every relation as it was.
     Returns ``(relation, rows)``.
     """
 
-    def silver_of(name: str) -> DataFrame:
-        return warehouse.read("silver", name, schemas.SILVER[name])
+    def stored(layer: str, name: str) -> DataFrame:
+        return warehouse.read(layer, name, getattr(schemas, layer.upper())[name])
 
+    builds = {
+        "dim_customers": lambda: gold.dim_customers(*(stored("silver", n) for n in ("crm_cust_info", "erp_cust_az12", "erp_loc_a101"))),
+        "dim_products": lambda: gold.dim_products(*(stored("silver", n) for n in ("crm_prd_info", "erp_px_cat_g1v2"))),
+        "fact_sales": lambda: gold.fact_sales(stored("silver", "crm_sales_details"), stored("gold", "dim_products"), stored("gold", "dim_customers")),
+    }
     store = Warehouse(spark, warehouse.root, publish=False)
     counts = {}
-    counts["dim_customers"] = store.replace(
-        gold.dim_customers(silver_of("crm_cust_info"), silver_of("erp_cust_az12"), silver_of("erp_loc_a101")),
-        "gold", "dim_customers", schema=schemas.GOLD["dim_customers"],
-    )
-    counts["dim_products"] = store.replace(
-        gold.dim_products(silver_of("crm_prd_info"), silver_of("erp_px_cat_g1v2")),
-        "gold", "dim_products", schema=schemas.GOLD["dim_products"],
-    )
+    for name in GOLD_RELATIONS:
+        try:
+            counts[name] = store.replace(builds[name](), "gold", name, schema=schemas.GOLD[name])
+        except Exception as exc:
+            raise GoldBuildError(name, exc) from exc
     for name in schemas.SILVER_ORDER:
         warehouse.register("silver", name)
-    warehouse.register("gold", "dim_customers")
-    warehouse.register("gold", "dim_products")
-    fact = warehouse.publish_view("gold", "fact_sales", gold.FACT_SALES_VIEW_SQL)
-    counts["fact_sales"] = fact.count()
+    for name in GOLD_RELATIONS:
+        warehouse.register("gold", name)
     return spark.createDataFrame(
         [(r, int(counts[r])) for r in GOLD_RELATIONS], "relation string, rows bigint"
     )
@@ -156,7 +163,7 @@ def refresh_warehouse(
         counts = {r["relation"]: r["rows"] for r in publish_gold(spark, warehouse).collect()}
     except Exception as exc:
         gold_rows = spark.createDataFrame(
-            [("gold", "dim_customers", 0, time.monotonic() - start, "failed", _error_text(exc))],
+            [("gold", getattr(exc, "relation", GOLD_RELATIONS[0]), 0, time.monotonic() - start, "failed", _error_text(exc))],
             schemas.LOAD_REPORT,
         )
         raise LoadError(f"gold publish failed: {exc}", report.unionByName(gold_rows)) from exc

@@ -164,7 +164,7 @@ def merge_sales_corrections(
     keys = broadcast_if_small(latest.select("__ord", "__prd"))
     keep = stored.join(
         keys,
-        (fold_key("sls_ord_num") == F.col("__ord")) & (fold_key("sls_prd_key") == F.col("__prd")),
+        fold_key("sls_ord_num").eqNullSafe(F.col("__ord")) & fold_key("sls_prd_key").eqNullSafe(F.col("__prd")),
         "left_anti",
     )
     replaced = stamp_load_time(latest.select(*silver.silver_sales_columns()), loaded_at)

@@ -6,18 +6,16 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-# Business date of the current snapshot extract.  A run pins one clock for all its
-# queries so that results are reproducible; override it with the ``as_of`` argument of a
-# job or with the session setting ``strata.asOf`` (``yyyy-MM-dd HH:mm:ss``).
-DEFAULT_AS_OF = dt.datetime(2027, 1, 8, 0, 0, 0)
+# A run pins one clock for all its queries; set it with the ``as_of`` argument of a job or with
+# this session setting (``yyyy-MM-dd HH:mm:ss``), so that a later rerun gives the same result.
 AS_OF_CONF = "strata.asOf"
 
 
 def resolve_as_of(spark: SparkSession, as_of: dt.datetime | str | None = None) -> dt.datetime:
-    """The run's clock: the explicit argument, else the session setting, else the default."""
+    """The run's clock: the explicit argument, else the session setting, else the current time."""
     value = as_of if as_of is not None else spark.conf.get(AS_OF_CONF, None)
     if value is None:
-        return DEFAULT_AS_OF
+        return dt.datetime.now().replace(microsecond=0)
     if isinstance(value, dt.datetime):
         return value
     if isinstance(value, dt.date):

@@ -23,6 +23,7 @@ def spark() -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("strata.asOf", "2027-01-08 00:00:00")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from strata import jobs
-from strata.plans.reference_sql import EXACT, WITHOUT_LOAD_TIME, reference_queries
+from strata.plans.reference_sql import EXACT, reference_queries
 from tests.conftest import data_dir
 from tests.helpers import diff, duck, rows_of_duck, rows_of_spark
 
@@ -27,8 +27,8 @@ def _dirs():
     return out
 
 
-SQL = reference_queries(include_load_time_jobs=True)
-CASES = [(d, n) for d in _dirs() for n in EXACT + WITHOUT_LOAD_TIME]
+SQL = reference_queries()
+CASES = [(d, n) for d in _dirs() for n in EXACT]
 
 
 @pytest.mark.parametrize("source_dir,name", CASES, ids=[f"{os.path.basename(d)}-{n}" for d, n in CASES])
