@@ -50,6 +50,6 @@ def heavy_hitters(
     counted = df.groupBy(F.col(key).alias("__k")).agg(F.count(F.col(key)).alias(out_count)).where(F.col("__k").isNotNull())
     total = df.agg(F.count(F.col(key)).alias("n"))
     n = total.first()["n"]
-    return counted.where(F.col(out_count) >= F.lit(share * n)).select(
+    return counted.where(F.col(out_count) >= F.lit(float(min_share) * n)).select(
         F.col("__k").alias(key), F.col(out_count)
     )
