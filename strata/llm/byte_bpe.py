@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHARS, WORDS, STATES = 1_000_000, 400_000, 400_000  # per piece of work, and kept per worker
+NEVER = 1 << 60  # rank of neighbours that do not merge
 
 
 class MergeTransducer:
@@ -32,6 +33,7 @@ class MergeTransducer:
         self.ranks = ranks
         self.bytes = {rank: token for token, rank in ranks.items()}
         self.openings = {token[:n] for token in ranks for n in range(1, len(token))}
+        self.edges: tuple[dict[int, list[tuple[bytes, int]]], ...] = {}, {}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.reset()
 
@@ -39,71 +41,93 @@ class MergeTransducer:
         self.numbers: dict[tuple[int, bytes], int] = {}
         self.keys: list[tuple[int, bytes]] = []
         self.lasts: list[tuple[int, ...]] = []  # last token of each prefix of the open bytes
-        self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = []
-        self.ends: list[tuple[int, ...]] = []
+        self.starts: list[tuple[int, ...]] = []  # where in the open bytes a longer token may begin
+        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}  # by state and byte
         self.pairs.clear()
-        self._number(-1, b"", (-1,))
+        self._number(-1, b"", (-1,), (0,))
 
-    def _number(self, before: int, open_bytes: bytes, last: tuple[int, ...]) -> int:
+    def _number(self, before: int, open_bytes: bytes, last: tuple[int, ...], starts: tuple[int, ...]) -> int:
         key = (before, open_bytes)
-        if key not in self.numbers:
-            self.numbers[key] = len(self.keys)
+        number = self.numbers.setdefault(key, len(self.keys))
+        if number == len(self.keys):
             self.keys.append(key)
             self.lasts.append(last)
-            self.steps.append({})
-            self.ends.append(tuple(last[n] for n in self._cuts(last, len(open_bytes))))
-        return self.numbers[key]
+            self.starts.append(starts)
+        return number
 
-    def _cuts(self, last: tuple[int, ...], end: int) -> list[int]:
-        """Token ends of the encoding of the first ``end`` open bytes."""
-        cuts = []
+    def _tokens(self, last: tuple[int, ...], end: int) -> tuple[int, ...]:
+        """Encoding of the first ``end`` open bytes."""
+        tokens = []
         while end:
-            cuts.append(end)
+            tokens.append(last[end])
             end -= len(self.bytes[last[end]])
-        return cuts[::-1]
+        return tuple(tokens[::-1])
 
-    def merged(self, word: bytes) -> list[int]:
-        """Encode by the definition: merge the neighbours of lowest rank until none is left."""
+    def merged(self, word: bytes, until: int = 1) -> list[bytes]:
+        """Encode by the definition: merge the neighbours of lowest rank, down to ``until`` parts."""
         parts = [word[i:i + 1] for i in range(len(word))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, 1 << 60), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 60:
+        while len(parts) > until:
+            rank, at = min((self.ranks.get(a + b, NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == NEVER:
                 break
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
+        return parts
+
+    def _edge(self, token: int, side: int) -> list[tuple[bytes, int]]:
+        """What stands at the first (0) or last (-1) place while ``token`` forms, each with the rank that ends it."""
+        if token not in self.edges[side]:
+            word, edge = self.bytes[token], []
+            if len(word) > 1:
+                part = self.ranks[self.merged(word, 2)[side]]
+                edge = [*self._edge(part, side)[:-1], (self.bytes[part], token)]
+            self.edges[side][token] = [*edge, (word, NEVER)]
+        return self.edges[side][token]
 
     def _fits(self, before: int, token: int) -> bool:
+        """Whether no merge across the border comes before those that form the two tokens."""
+        if before < 0:
+            return True
         known = self.pairs.get((before, token))
         if known is None:
-            expected = [token] if before < 0 else [before, token]
-            known = self.merged(b"".join(self.bytes[t] for t in expected)) == expected
-            self.pairs[before, token] = known
+            left, right = iter(self._edge(before, -1)), iter(self._edge(token, 0))
+            (a, a_ends), (b, b_ends) = next(left), next(right)
+            while not (crossed := (rank := self.ranks.get(a + b, NEVER)) < a_ends and rank <= b_ends):
+                if a_ends == b_ends == NEVER:
+                    break
+                if a_ends <= b_ends:
+                    a, a_ends = next(left)
+                else:
+                    b, b_ends = next(right)
+            known = self.pairs[before, token] = not crossed
         return known
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         before, open_bytes = self.keys[state]
-        last, grown = self.lasts[state], open_bytes + bytes((byte,))
-        for start in range(len(grown)):
+        last, starts, grown = self.lasts[state], self.starts[state], open_bytes + bytes((byte,))
+        for start in starts:
             token = self.ranks.get(grown[start:])
             if token is not None and self._fits(last[start], token):
                 last += (token,)
                 break
-        alive = [n for n in range(len(grown)) if grown[n:] in self.openings] + [len(grown)]
-        shared = set(self._cuts(last, alive[0]))
-        for n in alive[1:]:
-            shared &= set(self._cuts(last, n))
-        settled = max(shared, default=0)
-        out = tuple(last[n] for n in self._cuts(last, settled))
-        step = self._number(out[-1] if out else before, grown[settled:], last[settled:]), out
-        self.steps[state][byte] = step
+        starts = [n for n in starts if grown[n:] in self.openings] + [len(grown)]
+        ways = set(starts)
+        while len(ways) > 1:  # go back token by token to where all ways to go on meet
+            end = max(ways)
+            ways.remove(end)
+            ways.add(end - len(self.bytes[last[end]]))
+        settled = ways.pop()
+        out = self._tokens(last, settled)
+        step = self._number(out[-1] if out else before, grown[settled:], last[settled:], tuple([n - settled for n in starts])), out
+        self.steps[state << 8 | byte] = step
         return step
 
     def encode(self, word: bytes) -> list[int]:
         state, out, steps = 0, [], self.steps
         for byte in word:
-            state, settled = steps[state].get(byte) or self._step(state, byte)
+            state, settled = steps.get(state << 8 | byte) or self._step(state, byte)
             out += settled
-        out += self.ends[state]
+        last = self.lasts[state]
+        out += self._tokens(last, len(last) - 1)
         return out
 
 

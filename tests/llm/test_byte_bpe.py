@@ -33,7 +33,7 @@ def test_random_bytes(ranks):
     for _ in range(3000):
         letters = rng.choice([b"aeinrst", b"ab", b" -=", bytes(range(256))])
         word = bytes(rng.choices(letters, k=rng.randint(1, 40)))
-        assert machine.encode(word) == machine.merged(word)
+        assert machine.encode(word) == [ranks[part] for part in machine.merged(word)]
 
 
 def test_characters_that_span_pieces():
