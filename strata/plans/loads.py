@@ -60,7 +60,8 @@ def load_bronze(
     Each feed replaces its table with the accepted lines of all its files.  A feed with more
     than ``max_errors`` rejected lines fails: its table keeps the previous content and the
     later feeds are not attempted.  Rejected lines of every attempted feed replace its
-    quarantine table ``bronze.<table>_rejects``.
+    quarantine table ``bronze.<table>_rejects``.  Both tables record the names of their files,
+    so that a later append does not load these again.
     """
     report = []
     for spec in feeds.FEEDS:
@@ -68,7 +69,8 @@ def load_bronze(
         try:
             parsed = feeds.parse_feed(feed_lines, spec)
             rejected = feeds.rejected_rows(parsed)
-            n_rejected = warehouse.replace(rejected, "bronze", f"{spec.table}_rejects")
+            files = feed_lines.where(F.col("file_name").startswith(spec.prefix)).select("file_name").distinct()
+            n_rejected = warehouse.replace(rejected, "bronze", f"{spec.table}_rejects", meta=files)
             if n_rejected > max_errors:
                 raise FeedRejectLimit(
                     f"{n_rejected} rejected lines exceed the limit of {max_errors}"
@@ -78,6 +80,7 @@ def load_bronze(
                 "bronze",
                 spec.table,
                 schema=schemas.BRONZE[spec.table],
+                meta=files,
             )
             report.append(("bronze", spec.table, rows, n_rejected, time.monotonic() - start, "ok", None))
         except Exception as exc:  # the report carries the failure; later feeds are skipped

@@ -49,8 +49,8 @@ def append_new_files(
 
     The rows and the names of their files are committed as one segment, so the ledger and
     the table cannot disagree after a crash.  Rejected lines go to the quarantine table
-    ``<layer>.<table>_rejects`` (readers de-duplicate it by file and line).  Nothing is
-    written when no new file exists, so a rerun is a no-op.
+    ``<layer>.<table>_rejects``, which has a ledger of its own, so a run that stops between the
+    two writes leaves nothing to repeat.  Nothing is written when no new file exists.
     """
     todo = new_files(feed_lines, spec.prefix, loaded_files(warehouse, layer, spec.table))
     todo = todo.checkpoint(eager=True)
@@ -58,7 +58,9 @@ def append_new_files(
         return 0
     lines = feed_lines.join(broadcast_if_small(todo), "file_name", "left_semi")
     parsed = feeds.parse_feed(lines, spec)
-    warehouse.append(feeds.rejected_rows(parsed), layer, f"{spec.table}_rejects", meta=todo)
+    rejects = f"{spec.table}_rejects"
+    unlisted = todo.join(loaded_files(warehouse, layer, rejects), "file_name", "left_anti")
+    warehouse.append(feeds.rejected_rows(parsed).join(unlisted, "file_name", "left_semi"), layer, rejects, meta=unlisted)
     return warehouse.append(
         feeds.accepted_rows(parsed, spec, keep_source=False),
         layer,

@@ -4,15 +4,17 @@ Lines (``file_name, line_no, line``) arrive as Parquet files in a landing folder
 with ``readStream``.  Each micro-batch is applied by ``foreachBatch`` with exactly-once
 effect:
 
-* the batch's output and the names of the files it consumed are committed as one tagged
-  segment (``strata.sources.warehouse``), so a batch that Spark re-runs after a restart is
-  recognised by its tag and skipped;
-* a file name already consumed by an earlier batch is ignored (a file delivered twice
-  counts once); copies inside one batch are de-duplicated by ``(file_name, line_no)``;
+* the batch's output and the lines it consumed are committed as one tagged segment
+  (``strata.sources.warehouse``).  The tag names the stream and the batch, so a batch that
+  Spark re-runs after a restart is skipped, and a new stream on an old table is not;
+* a line already consumed by an earlier batch is ignored (a file delivered twice counts
+  once), while the rest of its file still arrives; copies inside one batch are de-duplicated
+  by ``(file_name, line_no)``;
+* side tables (rejected and late lines) carry the same tag and are written once per batch;
 * progress lives in the checkpoint folder, so a stopped stream resumes where it stopped.
 
-The file ledger holds one row per file, so the state a batch consults stays small however
-many lines arrive.  Aggregating jobs append per-batch partial aggregates and combine them
+The ledger holds one row of 64 bits for 64 lines of a file, so it stays far smaller than the
+lines themselves, and a large file spreads over many tasks.  Aggregating jobs append per-batch partial aggregates and combine them
 when read, so their result does not depend on how the input was batched.
 """
 
@@ -20,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +35,14 @@ from strata.session import load_time
 from strata.sources import feeds
 from strata.sources.warehouse import Warehouse, stamp_load_time
 
-LEDGER = T.StructType([T.StructField("file_name", T.StringType(), True)])
+# Which lines of a file a table has: bit n of ``seen`` stands for line 64 * block + n.
+LEDGER = T.StructType(
+    [
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("block", T.IntegerType(), True),
+        T.StructField("seen", T.LongType(), True),
+    ]
+)
 
 STREAM_SILVER_SALES = T.StructType(
     [
@@ -69,20 +78,38 @@ def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
     return reader.parquet(landing)
 
 
-def _batch_tag(batch_id: int) -> str:
-    return f"batch{batch_id:012d}"
+def _batch_tag(spark: SparkSession, batch_id: int) -> str:
+    """Names a batch by its stream (the id kept in the checkpoint folder) and its number."""
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+    return f"{stream}-batch{batch_id:012d}"
+
+
+def append_once(warehouse: Warehouse, df: DataFrame, layer: str, table: str, tag: str, schema: T.StructType | None = None) -> None:
+    """Append a batch's rows to a side table unless an interrupted run already did."""
+    if not warehouse.has_tag(layer, table, tag):
+        warehouse.append(df, layer, table, schema=schema, tag=tag)
+
+
+def _line_bit() -> Column:
+    return F.expr("shiftleft(1L, line_no & 63)")
+
+
+def merged_ledger(ledger: DataFrame) -> DataFrame:
+    """One row per file and block, with the lines of all its rows."""
+    return ledger.groupBy("file_name", "block").agg(F.bit_or("seen").alias("seen"))
 
 
 def new_lines(batch: DataFrame, warehouse: Warehouse, layer: str, table: str, prefix: str) -> tuple[DataFrame, DataFrame]:
-    """A batch's lines of one feed, minus files already consumed, and the batch's file names.
+    """A batch's lines of one feed, minus lines already consumed, and the ledger rows of the rest.
 
     Copies inside the batch are merged when the lines are parsed (:func:`feeds.parse_feed`).
     """
-    lines = batch.where(F.col("file_name").startswith(prefix))
-    done = warehouse.read_meta(layer, table, LEDGER).distinct()
-    fresh = lines.join(broadcast_if_small(done), "file_name", "left_anti")
-    files = fresh.select("file_name").distinct()
-    return fresh, files
+    lines = batch.where(F.col("file_name").startswith(prefix)).withColumn("block", F.expr("line_no div 64").cast("int"))
+    done = merged_ledger(warehouse.read_meta(layer, table, LEDGER))
+    seen = F.coalesce(F.col("seen").bitwiseAND(_line_bit()) != 0, F.lit(False))
+    fresh = lines.join(done, ["file_name", "block"], "left").where(~seen)
+    ledger = fresh.groupBy("file_name", "block").agg(F.bit_or(_line_bit()).alias("seen"))
+    return fresh.select(*batch.columns), ledger
 
 
 def run_stream(
@@ -111,19 +138,19 @@ def sales_to_silver_batch(warehouse: Warehouse, layer: str = "silver", table: st
     """The ``foreachBatch`` function that cleanses arriving sales lines into ``table``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = _batch_tag(batch_id)
+        tag = _batch_tag(batch.sparkSession, batch_id)
         if warehouse.has_tag(layer, table, tag):
             return
-        lines, files = new_lines(batch, warehouse, layer, table, feeds.SALES.prefix)
-        files = files.checkpoint(eager=True)
+        lines, ledger = new_lines(batch, warehouse, layer, table, feeds.SALES.prefix)
+        ledger = ledger.checkpoint(eager=True)
         parsed = feeds.parse_feed(lines, feeds.SALES).checkpoint(eager=True)
         loaded_at = load_time()
-        warehouse.append(feeds.rejected_rows(parsed), layer, f"{table}_rejects", tag=tag)
+        append_once(warehouse, feeds.rejected_rows(parsed), layer, f"{table}_rejects", tag)
         rows = feeds.accepted_rows(parsed, feeds.SALES).select(
             "file_name", "line_no", *silver.silver_sales_columns()
         )
         warehouse.append(
-            stamp_load_time(rows, loaded_at), layer, table, schema=STREAM_SILVER_SALES, meta=files, tag=tag
+            stamp_load_time(rows, loaded_at), layer, table, schema=STREAM_SILVER_SALES, meta=ledger, tag=tag
         )
 
     return process
@@ -152,11 +179,11 @@ def fact_batch(
     cust = dim_customers.select(F.col("customer_id").alias("__cust_key"), "customer_key")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = _batch_tag(batch_id)
+        tag = _batch_tag(batch.sparkSession, batch_id)
         if warehouse.has_tag(layer, table, tag):
             return
-        lines, files = new_lines(batch, warehouse, layer, table, feeds.SALES.prefix)
-        files = files.checkpoint(eager=True)
+        lines, ledger = new_lines(batch, warehouse, layer, table, feeds.SALES.prefix)
+        ledger = ledger.checkpoint(eager=True)
         accepted = feeds.accepted_rows(feeds.parse_feed(lines, feeds.SALES), feeds.SALES)
         cleansed = accepted.select("file_name", "line_no", *silver.silver_sales_columns())
         joined = (
@@ -176,7 +203,7 @@ def fact_batch(
             F.col("sls_quantity").alias("quantity"),
             F.col("sls_price").alias("price"),
         )
-        warehouse.append(keyed, layer, table, schema=STREAM_FACT, meta=files, tag=tag)
+        warehouse.append(keyed, layer, table, schema=STREAM_FACT, meta=ledger, tag=tag)
 
     return process
 
@@ -201,11 +228,11 @@ def lines_per_day_batch(
     """The ``foreachBatch`` function appending per-day partial counts; late lines go aside."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = _batch_tag(batch_id)
+        tag = _batch_tag(batch.sparkSession, batch_id)
         if warehouse.has_tag(layer, table, tag):
             return
-        lines, files = new_lines(batch, warehouse, layer, table, feeds.SALES.prefix)
-        files = files.checkpoint(eager=True)
+        lines, ledger = new_lines(batch, warehouse, layer, table, feeds.SALES.prefix)
+        ledger = ledger.checkpoint(eager=True)
         accepted = feeds.accepted_rows(feeds.parse_feed(lines, feeds.SALES), feeds.SALES)
         cleansed = accepted.select(
             "file_name", "line_no", *silver.silver_sales_columns(),
@@ -216,13 +243,13 @@ def lines_per_day_batch(
         )
         cleansed = cleansed.withColumn("__late", late).checkpoint(eager=True)
         side = cleansed.where("__late").drop("__late", "__extract_day")
-        warehouse.append(side, layer, f"{table}_late", schema=STREAM_SILVER_SALES, tag=tag)
+        append_once(warehouse, side, layer, f"{table}_late", tag, STREAM_SILVER_SALES)
         partial = (
             cleansed.where(~F.col("__late"))
             .groupBy(F.col("sls_order_dt").alias("order_date"))
             .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("sls_sales").cast("bigint")).alias("sales_amount"))
         )
-        warehouse.append(partial, layer, table, schema=DAY_PARTIALS, meta=files, tag=tag)
+        warehouse.append(partial, layer, table, schema=DAY_PARTIALS, meta=ledger, tag=tag)
 
     return process
 
@@ -251,20 +278,18 @@ def customer_changes_batch(
     """The ``foreachBatch`` function merging arriving customer lines into silver customers.
 
     The merged table is written as a new snapshot whose bookkeeping rows carry the full
-    file ledger (earlier files plus this batch's), so ledger and table switch together.
+    ledger (earlier lines plus this batch's), so ledger and table switch together.
     """
     silver_schema = schemas.SILVER[table]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = _batch_tag(batch_id)
+        tag = _batch_tag(batch.sparkSession, batch_id)
         if warehouse.has_tag(layer, table, tag):
             return
-        done = warehouse.read_meta(layer, table, LEDGER).distinct()
-        lines = batch.where(F.col("file_name").startswith(feeds.CUSTOMERS.prefix))
-        fresh = lines.join(broadcast_if_small(done), "file_name", "left_anti")
+        fresh, consumed = new_lines(batch, warehouse, layer, table, feeds.CUSTOMERS.prefix)
         parsed = feeds.parse_feed(fresh, feeds.CUSTOMERS)
         parsed = parsed.checkpoint(eager=True)
-        warehouse.append(feeds.rejected_rows(parsed), layer, f"{table}_rejects", tag=tag)
+        append_once(warehouse, feeds.rejected_rows(parsed), layer, f"{table}_rejects", tag)
         loaded_at = load_time()
         delivered = stamp_load_time(
             silver.silver_customers(feeds.accepted_rows(parsed, feeds.CUSTOMERS, keep_source=False)),
@@ -280,7 +305,7 @@ def customer_changes_batch(
         winners = latest_per_key(
             contenders, ["cst_id"], ["cst_create_date"], tie_break=["__stored", *business]
         ).drop("__stored")
-        ledger = done.unionByName(fresh.select("file_name").distinct()).distinct()
+        ledger = merged_ledger(warehouse.read_meta(layer, table, LEDGER).unionByName(consumed))
         warehouse.replace(keep.unionByName(winners), layer, table, schema=silver_schema, meta=ledger, tag=tag)
 
     return process

@@ -165,6 +165,46 @@ def test_stream_restart_matches_single_run(spark, scratch, small):
     assert rows(w.read("silver", "stream_sales")) == before
 
 
+def test_file_split_over_batches_and_streams_loses_no_line(spark, scratch, small):
+    """Halves of each file arrive in turn, the second on a new checkpoint with some lines again."""
+    w, whole = Warehouse(spark, f"{scratch}/wh"), Warehouse(spark, f"{scratch}/whole")
+    lines = read_feed_lines(spark, small)
+    lines.where("line_no % 2 = 0").coalesce(1).write.parquet(f"{scratch}/even")
+    lines.where("line_no % 2 = 1 OR line_no < 9").coalesce(1).write.parquet(f"{scratch}/odd")
+    for half in ("even", "odd"):
+        streams.stream_sales_to_silver(spark, w, f"{scratch}/{half}", f"{scratch}/progress-{half}")
+    streams.sales_to_silver_batch(whole)(lines, 0)
+    for table in ("stream_sales", "stream_sales_rejects"):
+        found, expected = (x.read("silver", table).select("file_name", "line_no") for x in (w, whole))
+        assert rows(found) == rows(expected)
+    assert whole.read("silver", "stream_sales").count() > 0
+
+
+def test_interrupted_batch_writes_late_lines_once(spark, scratch, small, monkeypatch):
+    w, lines, append = Warehouse(spark, f"{scratch}/wh"), read_feed_lines(spark, small), Warehouse.append
+
+    def stop_at_main_table(self, df, layer, table, *args, **kwargs):
+        if not table.endswith("_late"):
+            raise OSError("stopped")
+        return append(self, df, layer, table, *args, **kwargs)
+
+    monkeypatch.setattr(Warehouse, "append", stop_at_main_table)
+    with pytest.raises(OSError):
+        streams.lines_per_day_batch(w)(lines, 0)
+    late = w.read("gold", "stream_order_lines_per_day_late").count()
+    monkeypatch.undo()
+    streams.lines_per_day_batch(w)(lines, 0)
+    assert w.read("gold", "stream_order_lines_per_day_late").count() == late > 0
+
+
+def test_append_after_load_bronze_adds_nothing(spark, scratch, small):
+    w, lines = Warehouse(spark, f"{scratch}/wh"), read_feed_lines(spark, small)
+    loads.load_bronze(spark, w, lines, max_errors=10**9)
+    before = {t: w.read("bronze", t).count() for t in ("crm_sales_details", "crm_sales_details_rejects")}
+    merges.incremental_sales_append(spark, w, lines)
+    assert before == {t: w.read("bronze", t).count() for t in before}
+
+
 def test_stream_per_day_does_not_depend_on_batching(spark, scratch, small):
     pdf = pd.read_parquet(os.path.join(small, "feed_lines.parquet"))
     n = _deliveries(pdf)
