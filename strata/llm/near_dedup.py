@@ -16,7 +16,8 @@ from strata.llm.staging import sifted, slices, staged
 
 HASHES, TREES = 96, 24
 LEAST_DEPTH = HASHES // TREES  # values that neighbours share at least
-REGION = 512  # documents that are compared with each other at once
+REGION = 512  # sets that are compared with each other at once
+PARITY_BITS = 2048
 
 _rng = np.random.default_rng(7)
 FACTORS = _rng.integers(0, 1 << 32, HASHES, dtype=np.uint32)[:, None] | np.uint32(1)
@@ -32,6 +33,15 @@ def signature(shingles: np.ndarray) -> bytes:
     return ((least ^ least >> np.uint32(15)) * np.uint32(0x2C1B3C6D) >> np.uint32(24)).astype(np.uint8).tobytes()
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of shingles falls in each of 2048 bins, as bits.
+
+    Where two sets differ in a bit, they differ in a shingle. So the number of different bits
+    never exceeds that of different shingles, and ruling a pair out by it loses no link.
+    """
+    return np.packbits(np.bincount((shingles % np.uint64(PARITY_BITS)).astype(int), minlength=PARITY_BITS) & 1).tobytes()
+
+
 def shingle_sets(texts: list[str], size: int) -> Iterator[np.ndarray]:
     words, ends = word_hashes(texts)
     for a, b in zip(ends, ends[1:]):
@@ -50,52 +60,76 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id bigint, n_shingles bigint, set_key binary, sign binary")
 
 
-def regions(signs: np.ndarray, depth: int = LEAST_DEPTH) -> Iterator[tuple[int, int]]:
-    """Cut sorted signatures where neighbours share fewer than ``depth`` values.
+def regions(signs: np.ndarray, parts: np.ndarray, work: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Cut sorted signatures where neighbours share fewer than four values: start, end, rows.
 
-    A crowded region is cut again one value deeper. If even all values agree for too many, the
-    region is cut into overlapping runs of neighbours.
+    ``rows`` are the places in a region that are to be compared with all of it: every one, or in
+    a crowded region those outside its largest part. A region that would take over ``work``
+    comparisons is cut again one value deeper. If even all values agree for too many, it is cut
+    into overlapping runs of neighbours.
     """
     shared = (signs[1:] == signs[:-1]).cumprod(axis=1).sum(axis=1) if len(signs) > 1 else np.zeros(0, int)
-    todo = [(0, len(signs), depth)]
+    todo = [(0, len(signs), LEAST_DEPTH)]
     while todo:
         start, end, depth = todo.pop()
         if end - start < 2:
             continue
-        if depth > LEAST_DEPTH and end - start <= REGION:
-            yield start, end
+        rows = np.arange(end - start)
+        if depth > LEAST_DEPTH and len(rows) > REGION:
+            _, part, sizes = np.unique(parts[start:end], return_inverse=True, return_counts=True)
+            rows = rows if sizes.max() == 1 else np.flatnonzero(part != sizes.argmax())
+        if depth > LEAST_DEPTH and len(rows) * (end - start) <= work:
+            yield start, end, rows
         elif depth > HASHES:
-            yield from ((a, min(a + REGION, end)) for a in range(start, end - REGION // 2, REGION // 2))
+            for a in range(start, end - REGION // 2, REGION // 2):
+                yield a, min(a + REGION, end), np.arange(min(REGION, end - a))
         else:
             cuts = [start, *(np.flatnonzero(shared[start:end - 1] < depth) + start + 1), end]
             todo += [(a, b, depth + 1) for a, b in zip(cuts, cuts[1:]) if b - a > 1]
 
 
-def candidates(sets: DataFrame, alike: float, every: bool) -> DataFrame:
+def candidates(sets: DataFrame, alike: float, percent: int | None = None) -> DataFrame:
     """Pairs (a, b) of sets whose signatures are neighbours in a tree and agree in ``alike`` values.
 
-    ``sets`` has rep, sign and part. Pairs within a part are left out. With ``every``, all
-    other pairs of a region come; else each set gives only its most similar partner of smaller
-    id, or of larger id if it has none, which is enough to connect most groups.
+    ``sets`` has rep, sign and part. Pairs within a part are left out. Each set gives only its
+    most similar partner of smaller id, or of larger id if it has none, which is enough to
+    connect most groups. With ``percent``, ``sets`` also has n_shingles and odd (its parities),
+    and all pairs of a region come but those whose parities rule out that similarity.
 
     Each tree sorts the signatures by its own order of values. Rows are dealt out by ranges of
     that order, so a large family spreads over many tasks.
     """
 
-    def pairs(reps: np.ndarray, parts: np.ndarray, signs: np.ndarray) -> Iterator[np.ndarray]:
-        for start, end in regions(signs):
-            order = np.argsort(reps[start:end]) + start
-            ids, near = reps[order], signs[order]
-            same = np.stack([(near == row).sum(axis=1) for row in near])
-            same[parts[order][:, None] == parts[order]] = -1
-            if every:
-                a, b = np.nonzero(np.triu(same >= alike * HASHES))
-            else:
-                lower = np.tril(same, -1)
-                best = np.where((lower >= alike * HASHES).any(axis=1), lower.argmax(axis=1), same.argmax(axis=1))
-                a = np.flatnonzero(same[np.arange(len(ids)), best] >= alike * HASHES)
-                b = best[a]
-            yield np.sort(np.stack([ids[a], ids[b]], axis=1), axis=1)
+    def possible(odd: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        keep = np.zeros(len(a), bool)
+        for at in range(0, len(a), 16384):
+            x, y = a[at:at + 16384], b[at:at + 16384]
+            differ = np.bitwise_count(odd[x] ^ odd[y]).sum(axis=1, dtype=np.int64)
+            keep[at:at + 16384] = (100 + percent) * differ <= (100 - percent) * (sizes[x] + sizes[y])
+        return keep
+
+    def pairs(frame: pd.DataFrame) -> Iterator[np.ndarray]:
+        reps, parts = frame["rep"].to_numpy(), frame["part"].to_numpy()
+        signs = np.frombuffer(b"".join(frame["place"]), np.uint8).reshape(-1, HASHES)
+        if percent is not None:
+            sketches = np.frombuffer(b"".join(frame["odd"]), np.uint64).reshape(-1, PARITY_BITS // 64)
+            sizes = frame["n_shingles"].to_numpy()
+        for start, end, asked in regions(signs, parts, REGION ** 2 if percent is None else 64 * REGION ** 2):
+            ids, near, own = reps[start:end], np.ascontiguousarray(signs[start:end].T), parts[start:end]
+            for at in range(0, len(asked), REGION):
+                rows = asked[at:at + REGION]
+                same = np.stack([(near == near[:, n:n + 1]).view(np.uint8).sum(axis=0, dtype=np.uint8) for n in rows])
+                enough = (same >= alike * HASHES) & (own[rows][:, None] != own)
+                if percent is None:
+                    lower = enough & (ids[rows][:, None] > ids)
+                    enough = np.where(lower.any(axis=1)[:, None], lower, enough)
+                    a, b = np.flatnonzero(enough.any(axis=1)), np.where(enough, same, 0).argmax(axis=1)
+                    a, b = rows[a], b[a]
+                else:
+                    a, b = np.nonzero(enough)
+                    keep = possible(sketches, sizes, rows[a] + start, b + start)
+                    a, b = rows[a[keep]], b[keep]
+                yield np.sort(np.stack([ids[a], ids[b]], axis=1), axis=1)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kept: pd.DataFrame | None = None
@@ -111,14 +145,14 @@ def candidates(sets: DataFrame, alike: float, every: bool) -> DataFrame:
 
     def found(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
         for _, rows in frame.groupby("tree"):
-            signs = np.frombuffer(b"".join(rows["place"]), np.uint8).reshape(-1, HASHES)
-            edges = [e for e in pairs(rows["rep"].to_numpy(), rows["part"].to_numpy(), signs) if len(e)]
+            edges = [e for e in pairs(rows) if len(e)]
             if edges:
                 yield pd.DataFrame(np.unique(np.concatenate(edges), axis=0), columns=["a", "b"])
 
     first = F.col("tree") * LEAST_DEPTH
     place = F.concat(F.substring("sign", first + 1, F.lit(HASHES)), F.substring("sign", F.lit(1), first))
-    rows = sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))).select("tree", place.alias("place"), "rep", "part")
+    rows = sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))).select(
+        "tree", place.alias("place"), "rep", "part", *([] if percent is None else ["n_shingles", "odd"]))
     order = ["tree", "place", "rep"]
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(run, "a bigint, b bigint").distinct()
 
@@ -158,22 +192,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     classes = staged(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key", "sign")
                      .agg(F.min("doc_id").alias("rep"), F.count("*").alias("n")), "classes")
     alike = max(0.3, percent / 100 - 0.19)
-    pairs = staged(candidates(classes.select("rep", "sign", F.col("rep").alias("part")), alike, False), "pairs")
+    pairs = staged(candidates(classes.select("rep", "sign", F.col("rep").alias("part")), alike), "pairs")
     near = pairs.select(F.col("a").alias("rep")).unionByName(pairs.select(F.col("b").alias("rep"))).distinct()
 
     def members(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in slices(frames, chars=500_000):
-            yield pd.DataFrame({"rep": frame["rep"].to_numpy(), "members": [
-                s.tobytes() for s in shingle_sets([t or "" for t in frame["text"]], size)]})
+            found = list(shingle_sets([t or "" for t in frame["text"]], size))
+            yield pd.DataFrame({"rep": frame["rep"].to_numpy(), "n_shingles": [len(s) for s in found],
+                                "odd": [parities(s) for s in found], "members": [s.tobytes() for s in found]})
 
     texts = sifted(docs.select(F.col("doc_id").alias("rep"), "text"), "rep", near)
-    sets = staged(texts.mapInPandas(members, "rep bigint, members binary").join(near, "rep", "left_semi")
+    sets = staged(texts.mapInPandas(members, "rep bigint, n_shingles bigint, odd binary, members binary").join(near, "rep", "left_semi")
                   .dropDuplicates(["rep"]), "sets")
     links = staged(confirmed(pairs, sets, percent), "links")
     parts = staged(connected_components(links), "parts")
-    apart = (classes.join(near, "rep", "left_semi").join(parts, F.col("rep") == F.col("node"), "left")
-             .select("rep", "sign", F.coalesce("component", "rep").alias("part")))
-    more = staged(confirmed(candidates(apart, alike, True), sets, percent), "links")
+    apart = (classes.join(sets.select("rep", "n_shingles", "odd"), "rep").join(parts, F.col("rep") == F.col("node"), "left")
+             .select("rep", "sign", "n_shingles", "odd", F.coalesce("component", "rep").alias("part")))
+    more = staged(confirmed(candidates(apart, alike, percent), sets, percent), "links")
     if not more.isEmpty():
         parts = staged(connected_components(links.unionByName(more)), "parts")
     groups = (classes.join(parts, F.col("rep") == F.col("node"), "left")
