@@ -172,6 +172,24 @@ def sales_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_by_age_band(L.fact_sales, L.dim_customers)
 
 
+def customer_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who order again, per month of the first order and months since then."""
+    L = _layers(spark, source_dir)
+    return reports.customer_retention_by_cohort(L.silver("crm_sales_details"), L.silver("crm_cust_info"))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs that share orders, with their lift."""
+    L = _layers(spark, source_dir)
+    return reports.products_bought_together(L.silver("crm_sales_details"), L.silver("crm_prd_info"))
+
+
+def sales_margin_by_product_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, cost and margin per product and year, at the cost valid on the order date."""
+    L = _layers(spark, source_dir)
+    return reports.sales_margin_by_product_year(L.silver("crm_sales_details"), L.silver("crm_prd_info"))
+
+
 def new_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct customers per record-creation month and country."""
     return reports.new_customers_by_month(_layers(spark, source_dir).dim_customers)
@@ -492,6 +510,14 @@ def stream_order_lines_per_day(spark: SparkSession, source_dir: str) -> DataFram
     return streams.stream_order_lines_per_day(spark, w, _landing(source_dir), f"{w.root}/_progress")
 
 
+def stream_late_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streamed sales lines that came too late for the daily counts, for review."""
+    from strata.streaming import feeds as streams
+
+    w = run_warehouse(spark, "stream-late")
+    return streams.stream_late_lines(spark, w, _landing(source_dir), f"{w.root}/_progress")
+
+
 def stream_customer_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert streamed customer files into silver customers, newest record per id."""
     from strata.streaming import feeds as streams

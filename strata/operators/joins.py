@@ -108,84 +108,17 @@ def resolve_dimension_keys(
     fact: DataFrame,
     dims: Sequence[tuple[DataFrame, Column, Column]],
     max_rows: int = BROADCAST_ROW_LIMIT,
-    hot_share: float = 0.01,
 ) -> DataFrame:
     """Swap natural keys for surrogate keys by left-joining two-column dimension projections.
 
     ``dims`` holds ``(projection, fact_key, dim_key)``.  Orphan facts keep their row with a
     NULL surrogate key.  A projection within ``max_rows`` is broadcast, so the fact is never
-    shuffled for it.  A larger one joins by shuffle; fact keys holding at least
-    ``hot_share`` of the fact rows are found exactly first and salted, so no hot key lands
-    whole in one task (see :func:`salted_left_join`).
+    shuffled for it.  A larger one joins by shuffle; the fact is the left side, which adaptive
+    execution splits where a key is hot.
     """
-    from strata.operators.aggregates import heavy_hitters
-
-    out = fact
-    for proj, fkey, dkey in dims:
-        small = broadcast_if_small(proj, max_rows)
-        if small is not proj:
-            out = out.join(small, fkey == dkey, "left")
-            continue
-        hot = heavy_hitters(out.select(fkey.alias("__fk")), "__fk", hot_share, "__hot_rows")
-        out = salted_left_join(out, proj, fkey, dkey, hot.withColumnRenamed("__fk", "__hot_key"))
-    return out
-
-
-def salted_left_join(
-    big: DataFrame,
-    small: DataFrame,
-    big_key: Column,
-    small_key: Column,
-    hot: DataFrame,
-    rows_per_bucket: int | None = None,
-    max_buckets: int = 512,
-) -> DataFrame:
-    """Left join that spreads each hot key over several tasks.
-
-    ``hot`` lists the hot keys (``__hot_key``) with their row counts (``__hot_rows``); it is
-    bounded by construction (at most ``1 / share`` keys) and broadcast.  A big-side row of a
-    hot key gets a salt from a hash of its own columns, in ``0 .. buckets - 1`` where the
-    key's bucket count grows with its row count; the small side repeats each hot key's rows
-    once per bucket.  Other keys keep salt 0, so the join is the plain join on
-    ``(key, salt)`` and its result equals an unsalted left join.
-    """
-    if rows_per_bucket is None:
-        parts = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        total = big.agg(F.count(F.lit(1))).first()[0]
-        rows_per_bucket = max(1, total // max(1, parts))
-    buckets = F.least(
-        F.lit(max_buckets), F.greatest(F.lit(1), F.ceil(F.col("__hot_rows") / F.lit(rows_per_bucket)))
-    ).cast("int")
-    hot_b = F.broadcast(hot.select("__hot_key", buckets.alias("__buckets")))
-    cols = big.columns
-    big_s = (
-        big.withColumn("__bk", big_key)
-        .join(hot_b, F.col("__bk") == F.col("__hot_key"), "left")
-        .withColumn(
-            "__salt",
-            F.when(F.col("__buckets").isNotNull(), F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.col("__buckets")))
-            .otherwise(F.lit(0))
-            .cast("int"),
-        )
-        .drop("__hot_key", "__buckets")
-    )
-    small_s = (
-        small.withColumn("__sk", small_key)
-        .join(hot_b, F.col("__sk") == F.col("__hot_key"), "left")
-        .withColumn(
-            "__ssalt",
-            F.explode(
-                F.when(F.col("__buckets").isNotNull(), F.sequence(F.lit(0), F.col("__buckets") - 1)).otherwise(
-                    F.array(F.lit(0))
-                )
-            ),
-        )
-        .drop("__hot_key", "__buckets")
-    )
-    joined = big_s.join(
-        small_s, (F.col("__bk") == F.col("__sk")) & (F.col("__salt") == F.col("__ssalt")), "left"
-    )
-    return joined.drop("__bk", "__sk", "__salt", "__ssalt")
+    for proj, fact_key, dim_key in dims:
+        fact = fact.join(broadcast_if_small(proj, max_rows), fact_key == dim_key, "left")
+    return fact
 
 
 def parent_summary(parent: DataFrame, key: Column) -> tuple[bool, bool]:

@@ -154,9 +154,20 @@ def check_date_bounds(df: DataFrame, col: str, lo: dt.date, as_of: dt.datetime)
     return df.where(date_bounds_predicate(col, lo, as_of)).select(col).distinct()
 
 
-def check_join_fanout(joined: DataFrame, key: Column | str, alias: str = "rows") -> DataFrame:
-    """Keys that occur more than once after a dimension's joins, with their row count."""
-    return count_by_key(joined, [key], alias=alias).where(F.col(alias) > 1)
+def check_join_fanout(
+    master: DataFrame, key: str, satellites: Sequence[tuple[DataFrame, Column, Column]], alias: str = "rows"
+) -> DataFrame:
+    """Keys with more than one row after left joins to ``satellites``, with that row count.
+
+    ``satellites`` holds ``(df, master_key, satellite_key)``.  The joined rows are never built:
+    each satellite is counted per key, and a master row stands for the product of its counts.
+    """
+    rows, out = F.lit(1).cast("bigint"), master
+    for i, (satellite, master_key, satellite_key) in enumerate(satellites):
+        counts = satellite.groupBy(satellite_key.alias(f"__key{i}")).agg(F.count(F.lit(1)).alias(f"__rows{i}"))
+        out = out.join(counts, master_key == F.col(f"__key{i}"), "left")
+        rows = rows * F.coalesce(f"__rows{i}", F.lit(1))
+    return out.groupBy(key).agg(F.sum(rows).alias(alias)).where(F.col(alias) > 1)
 
 
 def audit_source_conflicts(joined: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from strata.functions import fold_key, int_to_date
 from strata.operators import quality as Q
-from strata.operators.joins import enrich_entity, lookup_attributes
 from strata.plans import silver as S
 
 BIRTHDATE_LO = dt.date(1925, 1, 1)
@@ -155,39 +154,23 @@ def check_location_refs(locations: DataFrame, silver_customers: DataFrame) -> Da
 
 
 # --------------------------------------------------------------------------- join fan-out
-def customer_join(
-    silver_customers: DataFrame, silver_demographics: DataFrame, silver_locations: DataFrame
-) -> DataFrame:
-    """Customers left-joined to both ERP tables exactly as the customer dimension joins them."""
-    demo = silver_demographics.select(fold_key("cid").alias("__demo_key"), F.col("gen"))
-    loc = silver_locations.select(fold_key("cid").alias("__loc_key"))
-    return enrich_entity(
-        silver_customers,
-        [
-            (demo, fold_key("cst_key"), F.col("__demo_key")),
-            (loc, fold_key("cst_key"), F.col("__loc_key")),
-        ],
-    )
-
-
 def check_customer_join_fanout(
     silver_customers: DataFrame, silver_demographics: DataFrame, silver_locations: DataFrame
 ) -> DataFrame:
-    joined = customer_join(silver_customers, silver_demographics, silver_locations)
-    return Q.check_join_fanout(joined, "cst_id")
+    """Customer ids with several rows once both ERP tables are joined as the dimension joins them."""
+    satellites = [(erp.select("cid"), fold_key("cst_key"), fold_key("cid")) for erp in (silver_demographics, silver_locations)]
+    return Q.check_join_fanout(silver_customers.select("cst_id", "cst_key"), "cst_id", satellites)
 
 
 def check_product_join_fanout(silver_products: DataFrame, silver_categories: DataFrame) -> DataFrame:
-    current = silver_products.where(F.col("prd_end_dt").isNull())
-    lookup = silver_categories.select(fold_key("id").alias("__cat_key"))
-    joined = lookup_attributes(current, lookup, fold_key("cat_id"), F.col("__cat_key"))
-    return Q.check_join_fanout(joined.select(fold_key("prd_key").alias("prd_key")), "prd_key")
+    current = silver_products.where(F.col("prd_end_dt").isNull()).select(fold_key("prd_key").alias("prd_key"), "cat_id")
+    return Q.check_join_fanout(current, "prd_key", [(silver_categories.select("id"), fold_key("cat_id"), fold_key("id"))])
 
 
 # --------------------------------------------------------------------------- audits, profiles
 def audit_gender_sources(silver_customers: DataFrame, silver_demographics: DataFrame) -> DataFrame:
     """Distinct (CRM gender, ERP gender, resolved gender) combinations, sorted, NULLs first."""
-    demo = silver_demographics.select(fold_key("cid").alias("__demo_key"), "gen")
+    demo = silver_demographics.select(fold_key("cid").alias("__demo_key"), "gen").distinct()
     joined = silver_customers.join(demo, fold_key("cst_key") == F.col("__demo_key"), "left")
     resolved = F.when(F.col("cst_gndr") != F.lit(S.UNKNOWN), F.col("cst_gndr")).otherwise(
         F.coalesce(F.col("gen"), F.lit(S.UNKNOWN))

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions import month_start
+from strata.functions import fold_key, month_start
 from strata.operators.aggregates import heavy_hitters
 from strata.operators.joins import broadcast_if_small
+from strata.operators.materialize import materialize
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++): 1% keeps every
 # estimate well within a 5% relative error.
@@ -191,3 +192,97 @@ def sales_by_age_band(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         _sum_or_null("sales_amount").alias("sales_amount"),
     )
+
+
+def customer_retention_by_cohort(silver_sales: DataFrame, silver_customers: DataFrame) -> DataFrame:
+    """How many customers order again, by the month of their first order and months since then.
+
+    Lines are totalled per customer and month first, so the window over a customer sees one
+    row per month, whatever the number of lines.  Lines without an order date or of unknown
+    customers are left out.
+    """
+    known = silver_customers.select(F.col("cst_id").alias("sls_cust_id")).distinct()
+    months = (
+        silver_sales.where(F.col("sls_order_dt").isNotNull())
+        .groupBy("sls_cust_id", month_start("sls_order_dt").alias("order_month"))
+        .agg(_sum_or_null("sls_sales").alias("sales_amount"))
+        .join(known, "sls_cust_id", "left_semi")
+        .withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("sls_cust_id")))
+    )
+    since = F.months_between("order_month", "cohort_month").cast("int")
+    cohorts = months.groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("sales_amount").alias("sales_amount")
+    )
+    # Every customer of a cohort orders in its first month, and no later month has more.
+    size = F.max("customers").over(Window.partitionBy("cohort_month"))
+    return cohorts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "customers",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"), "sales_amount",
+    )
+
+
+def products_bought_together(silver_sales: DataFrame, silver_products: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than chance (lift).
+
+    Only products with a known version count, once per order.  Pairs form within an order, so
+    their number grows with the orders, not with the square of a popular product's lines.
+    """
+    known = silver_products.select(fold_key("prd_key").alias("product")).distinct()
+    baskets = materialize(
+        silver_sales.where(F.col("sls_ord_num").isNotNull())
+        .select(fold_key("sls_ord_num").alias("order_number"), fold_key("sls_prd_key").alias("product"))
+        .distinct()
+        .join(known, "product", "left_semi")
+    )
+    totals = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    n_orders = baskets.agg(F.countDistinct("order_number").alias("n"))
+    first = baskets.select("order_number", F.col("product").alias("product_a"))
+    second = baskets.select("order_number", F.col("product").alias("product_b"))
+    pairs = (
+        first.join(second, "order_number")
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    lift = F.col("orders").cast("double") * n_orders.scalar() / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return (
+        pairs.join(totals.toDF("product_a", "orders_a"), "product_a")
+        .join(totals.toDF("product_b", "orders_b"), "product_b")
+        .select("product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift"))
+    )
+
+
+def sales_margin_by_product_year(silver_sales: DataFrame, silver_products: DataFrame) -> DataFrame:
+    """Sales, cost and margin per product and order year, at the cost valid on the order date.
+
+    Lines are totalled per product and day before they meet the versions, so a popular product
+    brings one row per day to the join.  A line that several versions match counts for each;
+    one that none matches keeps a NULL category and cost.
+    """
+    both = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
+    days = silver_sales.groupBy(fold_key("sls_prd_key").alias("product_number"), "sls_order_dt").agg(
+        F.count(F.lit(1)).alias("lines"),
+        _sum_or_null("sls_sales").alias("amount"),
+        _sum_or_null("sls_quantity").alias("units"),
+        F.sum(F.when(both, F.col("sls_sales").cast("bigint"))).alias("costed_amount"),
+        F.sum(F.when(both, F.col("sls_quantity").cast("bigint"))).alias("costed_units"),
+    )
+    versions = silver_products.select(
+        fold_key("prd_key").alias("__number"), fold_key("cat_id").alias("category_id"), "prd_cost",
+        "prd_start_dt", "prd_end_dt",
+    )
+    valid = (
+        (F.col("product_number") == F.col("__number"))
+        & (F.col("sls_order_dt") >= F.col("prd_start_dt"))
+        & (F.col("prd_end_dt").isNull() | (F.col("sls_order_dt") <= F.col("prd_end_dt")))
+    )
+    return (
+        days.join(versions, valid, "left")
+        .groupBy("category_id", "product_number", F.year("sls_order_dt").cast("int").alias("order_year"))
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum("amount").alias("sales_amount"),
+            F.sum(F.col("prd_cost") * F.col("units")).alias("cost_amount"),
+            F.sum(F.col("costed_amount") - F.col("prd_cost") * F.col("costed_units")).alias("margin"),
+        )
+    )

@@ -271,6 +271,15 @@ def stream_order_lines_per_day(
     return combine_day_partials(warehouse.read("gold", "stream_order_lines_per_day", DAY_PARTIALS))
 
 
+def stream_late_lines(
+    spark: SparkSession, warehouse: Warehouse, landing: str, checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The lines that :func:`stream_order_lines_per_day` sets aside as too late to count."""
+    run_stream(read_feed_stream(spark, landing, max_files_per_trigger), lines_per_day_batch(warehouse), checkpoint)
+    return warehouse.read("gold", "stream_order_lines_per_day_late", STREAM_SILVER_SALES).drop("dwh_create_date")
+
+
 # ----------------------------------------------------------------------- customer upserts
 def customer_changes_batch(
     warehouse: Warehouse, layer: str = "silver", table: str = "crm_cust_info",

@@ -186,19 +186,32 @@ def test_split_version_ranges_equal_window(spark):
     assert window[(2000, "Hot")] == D(2019, 12, 31)
 
 
-def test_salted_dimension_join_equals_plain_join(spark):
+def test_large_dimension_join_splits_a_hot_key(spark):
     from strata.operators.joins import resolve_dimension_keys
 
     # Made-up facts: customer 7 holds a third of all lines, 99 has no dimension row.
-    facts = [(i, 7 if i % 3 == 0 else (99 if i % 50 == 1 else i % 40)) for i in range(3000)]
-    fact = spark.createDataFrame(facts, "line long, cust long").repartition(6)
+    cust = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 50 == 1, 99).otherwise(F.col("id") % 40)
+    fact = spark.range(0, 60_000, 1, 6).select(F.col("id").alias("line"), cust.cast("long").alias("cust"))
     dim = spark.createDataFrame([(c, 1000 + c) for c in range(40)] + [(7, 2007)], "cid long, ckey long")
     plain = Counter(tuple(r) for r in fact.join(dim, fact.cust == dim.cid, "left").select("line", "ckey").collect())
-    salted_df = resolve_dimension_keys(fact, [(dim, F.col("cust"), F.col("cid"))], max_rows=0)
-    salted = Counter(tuple(r) for r in salted_df.select("line", "ckey").collect())
-    assert salted == plain
-    plan = salted_df._jdf.queryExecution().optimizedPlan().toString()
-    assert "__salt" in plan
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = resolve_dimension_keys(fact, [(dim, F.col("cust"), F.col("cid"))], max_rows=0)
+        found = joined.select("line", "ckey")
+        assert Counter(tuple(r) for r in found.collect()) == plain
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_not_in_does_not_shuffle_child_when_orphans_are_few(spark):
