@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from strata.llm.components import connected_components
-from strata.llm.near_dedup import near_duplicates
+from strata.llm.near_dedup import HASHES, REGION, near_duplicates, parities, regions
 from tests.llm.rows import no_documents, odd_documents, stored_documents
 
 
@@ -53,6 +54,26 @@ def test_chains_and_families(spark):
     assert {r.component_id for r in found if r.doc_id >= 100} == {100}
 
 
+def test_parities_never_exceed_the_difference():
+    rng = np.random.default_rng(3)
+    for size in (1, 40, 900, 9000):
+        common = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        for other in (0, 3, size // 5, size):
+            x, y = common, np.concatenate([common[other:], rng.integers(0, 1 << 63, other, dtype=np.uint64)])
+            bits = np.frombuffer(parities(x), np.uint64) ^ np.frombuffer(parities(y), np.uint64)
+            assert int(np.bitwise_count(bits).sum()) <= len(np.setxor1d(x, y))
+
+
+def test_crowded_region_is_compared_with_those_outside_its_largest_part():
+    size = 4 * REGION
+    signs, parts = np.zeros((size, HASHES), np.uint8), np.zeros(size, int)
+    parts[[5, 1000]] = 1, 2
+    [(start, end, rows)] = regions(signs, parts, REGION ** 2)
+    assert (start, end, rows.tolist()) == (0, size, [5, 1000])
+    covered = {(a, b) for a, b, _ in regions(signs, np.arange(size), REGION ** 2)}
+    assert len(covered) > 1 and min(covered)[0] == 0 and max(b for _, b in covered) == size
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()))
