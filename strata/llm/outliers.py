@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from math import log, log1p, sqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.staging import WHITE, WORD, staged
 
+CUTOFF = 23.5
 # Transformed statistics and the least spread each may have in the verdict, so that groups of
-# nearly equal documents don't reject what differs a little.
-STATISTICS = {"length": 0.35, "symbols": 0.6, "lines": 0.25, "repeats": 0.25}
+# nearly equal documents don't reject what differs a little. Where a group's texts don't differ at
+# all, one statistic alone rejects a text with words of twice the usual length, one symbol in ten
+# words, half of its lines copied, or half of its words repeated.
+STATISTICS = {name: most / sqrt(CUTOFF) for name, most in {
+    "length": log(2), "symbols": log1p(20 * 0.1), "lines": sqrt(0.5), "repeats": sqrt(0.5)}.items()}
 GROUP = ["lang", "source"]
 
 
@@ -92,7 +98,7 @@ def _distances(rows: DataFrame, estimate: DataFrame) -> DataFrame:
     return joined.withColumn("distance", squares).select(*rows.columns, "distance")
 
 
-def reject_outliers(docs: DataFrame, steps: int = 3, core: float = 0.75, cutoff: float = 23.5) -> DataFrame:
+def reject_outliers(docs: DataFrame, steps: int = 3, core: float = 0.75, cutoff: float = CUTOFF) -> DataFrame:
     """Reject documents whose statistics lie far from the core of their language and source.
 
     Returns per row of ``docs``: doc_id, n_words, word_chars, n_symbols, n_dup_lines,

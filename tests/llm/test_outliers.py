@@ -39,5 +39,21 @@ def test_planted_outliers_go_and_others_stay(spark):
     assert {r.doc_id for r in found if not r.kept} == set(range(0, 400, 40))
 
 
+def test_moderate_noise_goes_from_clean_sources(spark):
+    """Made-up prose; some texts have 0.4 to 0.8 symbols per word, some a menu after each line."""
+    rng = random.Random(2)
+    rows, noisy = [], set(range(0, 400, 20))
+    for i in range(400):
+        words = ["".join(rng.choices("aeioubcdt", k=rng.randint(2, 9))) for _ in range(200)]
+        if i % 40 == 0:
+            for n in rng.sample(range(200), rng.randint(80, 160)):
+                words[n] += "#"
+        after = "\nhome\nmenu\n" if i % 40 == 20 else "\n"
+        rows.append((i, after.join(" ".join(words[n:n + 10]) for n in range(0, 200, 10)), "en", "s"))
+    found = reject_outliers(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if not r.kept} == noisy
+
+
 def test_empty_table(spark):
     assert reject_outliers(no_documents(spark)).count() == 0
