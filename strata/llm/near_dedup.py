@@ -88,12 +88,20 @@ def regions(signs: np.ndarray, parts: np.ndarray, work: int) -> Iterator[tuple[i
             todo += [(a, b, depth + 1) for a, b in zip(cuts, cuts[1:]) if b - a > 1]
 
 
+def crowded(signs: np.ndarray) -> np.ndarray:
+    """Places in sorted signatures whose first values are shared by more sets than are compared at once."""
+    cuts = np.flatnonzero((signs[1:, :LEAST_DEPTH] != signs[:-1, :LEAST_DEPTH]).any(axis=1)) + 1
+    sizes = np.diff(np.concatenate([[0], cuts, [len(signs)]]))
+    return np.flatnonzero(np.repeat(sizes > REGION, sizes))
+
+
 def candidates(sets: DataFrame, alike: float, percent: int | None = None) -> DataFrame:
     """Pairs (a, b) of sets whose signatures are neighbours in a tree and agree in ``alike`` values.
 
     ``sets`` has rep, sign and part. Pairs within a part are left out. Each set gives only its
     most similar partner of smaller id, or of larger id if it has none, which is enough to
-    connect most groups. With ``percent``, ``sets`` also has n_shingles and odd (its parities),
+    connect most groups; a set in a region that had to be cut, so that it did not meet all of it,
+    also comes paired with itself. With ``percent``, ``sets`` also has n_shingles and odd (its parities),
     and all pairs of a region come but those whose parities rule out that similarity.
 
     Each tree sorts the signatures by its own order of values. Rows are dealt out by ranges of
@@ -114,6 +122,8 @@ def candidates(sets: DataFrame, alike: float, percent: int | None = None) -> Dat
         if percent is not None:
             sketches = np.frombuffer(b"".join(frame["odd"]), np.uint64).reshape(-1, PARITY_BITS // 64)
             sizes = frame["n_shingles"].to_numpy()
+        else:
+            yield np.repeat(reps[crowded(signs)][:, None], 2, axis=1)
         for start, end, asked in regions(signs, parts, REGION ** 2 if percent is None else 64 * REGION ** 2):
             ids, near, own = reps[start:end], np.ascontiguousarray(signs[start:end].T), parts[start:end]
             for at in range(0, len(asked), REGION):
@@ -184,7 +194,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     an empty result.
 
     Documents with equal sets count once from here on. A first search links each set to its
-    most similar neighbour, confirmed on full sets. A second compares what is still apart. Two
+    most similar neighbour, confirmed on full sets. A second compares what is still apart among
+    the sets that had a neighbour or did not meet all of their region. Two
     sets at the threshold of 85 % miss each other in all 24 trees once in 50 million cases; in
     regions with over 512 near neighbours, trees go deeper and lean on links among them.
     """
@@ -204,7 +215,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     texts = sifted(docs.select(F.col("doc_id").alias("rep"), "text"), "rep", near)
     sets = staged(texts.mapInPandas(members, "rep bigint, n_shingles bigint, odd binary, members binary").join(near, "rep", "left_semi")
                   .dropDuplicates(["rep"]), "sets")
-    links = staged(confirmed(pairs, sets, percent), "links")
+    links = staged(confirmed(pairs.where("a <> b"), sets, percent), "links")
     parts = staged(connected_components(links), "parts")
     apart = (classes.join(sets.select("rep", "n_shingles", "odd"), "rep").join(parts, F.col("rep") == F.col("node"), "left")
              .select("rep", "sign", "n_shingles", "odd", F.coalesce("component", "rep").alias("part")))

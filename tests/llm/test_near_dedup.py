@@ -54,6 +54,21 @@ def test_chains_and_families(spark):
     assert {r.component_id for r in found if r.doc_id >= 100} == {100}
 
 
+def test_longer_text_beside_a_large_family(spark):
+    """Made-up texts: three families of 700 variants, and one text each that goes on where the family ends."""
+    rng = random.Random(5)
+    words, rows = lambda n: [rng.randint(0, 10**6) for _ in range(n)], []
+    for family in range(0, 3000, 1000):
+        base = words(600)
+        rows += [(family, " ".join(map(str, base))), (family + 999, " ".join(map(str, base + words(90))))]
+        for i in range(1, 700):
+            text = base.copy()
+            text[rng.randrange(600)] = f"v{i}"
+            rows.append((family + i, " ".join(map(str, text))))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert [r.doc_id for r in found if r.component_id != r.doc_id // 1000 * 1000] == []
+
+
 def test_parities_never_exceed_the_difference():
     rng = np.random.default_rng(3)
     for size in (1, 40, 900, 9000):
