@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import byte_bpe, exact_dedup, mixing, near_dedup, toxicity
 from strata.llm.queries import table
-from strata.llm.staging import staged, without
+from strata.llm.staging import sifted, staged, without
 
 TOXIC = 0.7
 
@@ -24,9 +24,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group with equal normalised texts."""
-    found = exact_dedup.exact_duplicates(docs)
-    return without(docs, "doc_id", staged(found.where("NOT kept").select("doc_id"), "copies"))
+    """One document of each group with equal normalised texts, also where its rows share a doc_id or have none."""
+    found = exact_dedup.exact_duplicates(docs).where("group_size > 1")
+    copies = staged(found.select("doc_id", "digest", "kept"), "copies")
+    rest = without(docs, "doc_id", copies.where("NOT kept").select("doc_id"))
+    again = staged(copies.groupBy(F.col("digest").alias("_digest")).agg(F.count_if(F.col("kept") | F.col("doc_id").isNull()).alias("n"))
+                   .where("n > 1").select("_digest"), "repeated-rows")
+    if again.isEmpty():
+        return rest
+    rest = rest.withColumn("_digest", exact_dedup.sha256(exact_dedup.normalised(F.col("text"))))
+    first = F.min_by(F.struct(*docs.columns), F.coalesce("doc_id", F.lit(2 ** 63 - 1)))
+    single = sifted(rest, "_digest", again).join(again, "_digest", "left_semi").groupBy("_digest").agg(first.alias("row"))
+    return without(rest, "_digest", again).select(*docs.columns).unionByName(single.select("row.*"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
