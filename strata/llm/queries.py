@@ -10,8 +10,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import (byte_bpe, chat, exact_dedup, mixing, near_dedup, outliers, passages, pii, site_quality,
-                        toxicity)
+from strata.llm import (byte_bpe, centroids, chat, exact_dedup, mixing, near_dedup, outliers, passages, pii,
+                        site_quality, toxicity)
+from strata.llm.staging import staged
+from strata.llm.token_alignment import align_tokens, score_links
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -96,3 +98,24 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share with an earlier one."""
     return passages.repeated_passages(table(spark, source_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual the matches are."""
+    aligned = align_tokens(table(spark, source_dir, "documents"))
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return score_links(aligned.withColumn("groups", digest)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster of every embedding, how far it lies from the centroid, and how tight the clusters are."""
+    vectors = centroids.whole_vectors(table(spark, source_dir, "embeddings"), "vec_id", "embedding", size=64, scale=256)
+    found, means = centroids.cluster(vectors, k=40, rounds=5, seed=2)
+    found = staged(found, "clusters")
+    sums = {row["cluster"]: row["inertia"] for row in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digest = lambda mean: hashlib.sha256(",".join(map(str, mean)).encode()).hexdigest()
+    clusters = spark.createDataFrame([(n, sums[n], sum(sums.values()), digest(means[n].tolist())) for n in sums],
+                                     "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return found.join(F.broadcast(clusters), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
