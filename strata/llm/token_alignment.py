@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 from operator import itemgetter
 
@@ -30,8 +31,8 @@ from strata.llm.staging import staged
 from strata.operators.joins import broadcast_if_small
 
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-CHARS = 2_000_000  # characters of text that are put together at a time
-WORDS = 300_000  # aligned words that a task remembers
+CHARS = 1_000_000  # characters of text that are put together at a time
+WORDS = 600_000  # aligned words that a worker remembers
 ALIGNED = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups string, "
            "links array<struct<a_id: int, b_id: int, times: int>>")
 
@@ -58,11 +59,10 @@ def packed(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Encoded:
-    """Tokens of many words in a row, with the bytes that their spans cover."""
+    """Tokens of many words in a row, and the byte at which each token's span stops."""
 
     ids: np.ndarray
     word: np.ndarray
-    start: np.ndarray
     stop: np.ndarray
 
     def decoded(self, vocabulary: tuple[np.ndarray, np.ndarray], words: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +78,8 @@ class Encoded:
         shift = (begins[:-1] - np.cumsum(totals) + totals)[self.word]
         places = np.minimum(np.arange(len(data)) + np.repeat(shift, sizes), len(text) - 1)
         wrong = np.bincount(np.repeat(self.word, sizes), text[places] != data, len(begins) - 1)
-        return (np.where(self.stop - self.start == sizes, self.stop, until + shift),
+        before = np.where(np.diff(self.word, prepend=-1) > 0, begins[self.word], np.roll(self.stop, 1))
+        return (np.where(self.stop - before == sizes, self.stop, until + shift),
                 (totals == np.diff(begins)) & (wrong == 0))
 
     def only(self, words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,15 +117,15 @@ class WordAligner:
         ``starts`` is the byte at which each character begins, ``first`` each word's first character.
         """
         in_a = self.a.encode_batch([f" {w}" for w in words], add_special_tokens=False)
-        spans = np.fromiter(chain.from_iterable(chain.from_iterable(e.offsets for e in in_a)), np.int64).reshape(-1, 2)
         word = np.repeat(np.arange(len(words)), [len(e) for e in in_a])
-        a = Encoded(np.fromiter(chain.from_iterable(e.ids for e in in_a), np.int64), word, *starts[spans.T + first[word]])
+        stops = np.array([stop for e in in_a for _, stop in e.offsets], np.int64)
+        a = Encoded(np.array([n for e in in_a for n in e.ids], np.int64), word, starts[stops + first[word]])
 
         in_b = [e.pieces for e in self.b.encode(words, return_type="proto", num_threads=1)]
-        found = np.fromiter(((p.id, p.begin, p.end) for e in in_b for p in e), np.dtype((np.int64, 3)))
         word = np.repeat(np.arange(len(words)), list(map(len, in_b)))
+        stops = np.array([piece.end for e in in_b for piece in e], np.int64)
         # The library does not count the space that it adds.
-        return a, Encoded(found[:, 0], word, *(found[:, 1:].T + starts[first[word]] + 1))
+        return a, Encoded(np.array([piece.id for e in in_b for piece in e], np.int64), word, stops + starts[first[word]] + 1)
 
     def learn(self, words: list[str]) -> None:
         """Encode and align the words that are not known yet."""
@@ -191,6 +192,12 @@ class WordAligner:
                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(x) for x, _ in pairs)]), pa.int32()), struct)]
 
 
+@lru_cache(maxsize=1)
+def _aligner(vocabularies: tuple[bytes, bytes]) -> WordAligner:
+    """One aligner for all tasks of a worker, which then share the words that it knows."""
+    return WordAligner(*vocabularies)
+
+
 def align_tokens(docs: DataFrame, byte_level: bytes | None = None, pieces: bytes | None = None) -> DataFrame:
     """Encode each text by both tokenizers and align the tokens.
 
@@ -208,7 +215,7 @@ def align_tokens(docs: DataFrame, byte_level: bytes | None = None, pieces: bytes
         byte_level or read_vocabulary(name="byte_bpe_50k.json"), pieces or read_vocabulary(name="piece_bpe_32k.model")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = WordAligner(*shared.value)
+        aligner = _aligner(shared.value)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             sizes = np.cumsum([len(text or "") for text in texts]) // CHARS
