@@ -3,7 +3,7 @@
 Both rules read the *raw* amount, quantity and price, so they must be applied side by side
 in one ``select`` rather than in chained ``withColumn`` calls.  Products are computed in
 64-bit arithmetic, so no input of 32-bit integers can overflow; a repaired value that does
-not fit the 32-bit result column becomes NULL.
+not fit the result column (``kind``, 32 bits by default) becomes NULL.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def repaired_amount(amount: Column | str, qty: Column | str, price: Column | str) -> Column:
+def repaired_amount(amount: Column | str, qty: Column | str, price: Column | str, kind: str = "int") -> Column:
     """Amount, or ``qty * |price|`` when the amount is NULL, not positive, or inconsistent.
 
     A comparison with a NULL operand is not true, so a positive amount survives a NULL
@@ -25,10 +25,10 @@ def repaired_amount(amount: Column | str, qty: Column | str, price: Column | str
     a, q, p = (_col(x).cast("bigint") for x in (amount, qty, price))
     expected = q * F.abs(p)
     bad = a.isNull() | (a <= 0) | (a != expected)
-    return F.when(bad, expected).otherwise(a).try_cast("int")
+    return F.when(bad, expected).otherwise(a).try_cast(kind)
 
 
-def repaired_price(amount: Column | str, qty: Column | str, price: Column | str) -> Column:
+def repaired_price(amount: Column | str, qty: Column | str, price: Column | str, kind: str = "int") -> Column:
     """Price when positive; otherwise the raw amount divided by quantity, truncated toward zero.
 
     A zero or NULL quantity, or a NULL amount, gives NULL.
@@ -36,4 +36,4 @@ def repaired_price(amount: Column | str, qty: Column | str, price: Column | str)
     a, q, p = (_col(x).cast("bigint") for x in (amount, qty, price))
     # Truncating integer division, exact in 64-bit: a - a % q is a multiple of q.
     derived = F.when(q != 0, ((a - a % q) / q).cast("bigint"))
-    return F.when(p > 0, p).otherwise(derived).try_cast("int")
+    return F.when(p > 0, p).otherwise(derived).try_cast(kind)

@@ -298,6 +298,14 @@ def check_sales_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.check_sales_measures(_layers(spark, source_dir).bronze("crm_sales_details"))
 
 
+def audit_sales_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines that cleansing repairs; those too large for silver are also set aside."""
+    w = run_warehouse(spark, "sales-repairs")
+    repairs = checks.audit_sales_repairs(_layers(spark, source_dir).bronze("crm_sales_details"))
+    w.replace(repairs.where("too_large"), "silver", "crm_sales_details_too_large")
+    return repairs
+
+
 def check_birthdate_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct ERP birth dates before 1925 or after the run's clock."""
     L = _layers(spark, source_dir)
@@ -317,13 +325,13 @@ def check_sales_product_refs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_demographic_refs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """ERP demographic rows whose cleaned id is NOT IN the cleansed customer numbers."""
+    """ERP demographic rows whose cleaned id matches no cleansed customer number."""
     L = _layers(spark, source_dir)
     return checks.check_demographic_refs(L.bronze("erp_cust_az12"), L.silver("crm_cust_info"))
 
 
 def check_location_refs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """ERP location rows whose cleaned id is NOT IN the cleansed customer numbers."""
+    """ERP location rows whose cleaned id matches no cleansed customer number."""
     L = _layers(spark, source_dir)
     return checks.check_location_refs(L.bronze("erp_loc_a101"), L.silver("crm_cust_info"))
 
@@ -417,9 +425,7 @@ def gold_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------- delivered feeds
 def _ingested(spark: SparkSession, source_dir: str, spec: feeds.FeedSpec) -> DataFrame:
     """Accepted lines of one feed; its rejected lines are stored as ``bronze.<table>_rejects``."""
-    accepted, rejected = feeds.ingest_feed(read_feed_lines(spark, source_dir), spec)
-    run_warehouse(spark, f"ingest-{spec.table}").replace(rejected, "bronze", f"{spec.table}_rejects")
-    return accepted
+    return merges.delivered_rows(run_warehouse(spark, f"ingest-{spec.table}"), read_feed_lines(spark, source_dir), spec)
 
 
 def ingest_sales_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -473,6 +479,22 @@ def merge_sales_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     return merges.merge_sales_corrections(w, read_feed_lines(spark, source_dir))
 
 
+def sales_restatement_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How delivered corrections and late lines change the stored sales of each order month."""
+    w = run_warehouse(spark, "restate-sales")
+    _seed_silver(w, _layers(spark, source_dir), "crm_sales_details")
+    return merges.sales_restatement(w, read_feed_lines(spark, source_dir))
+
+
+def update_warehouse_from_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge all delivered CRM and ERP files, publish gold anew and return the published sales."""
+    w = run_warehouse(spark, "update")
+    L = _layers(spark, source_dir)
+    _seed_bronze(w, L, "crm_prd_info")
+    _seed_silver(w, L, "crm_cust_info", "crm_sales_details")
+    erp_lines = read_feed_lines(spark, source_dir, "erp_feed_lines")
+    return merges.update_from_deliveries(spark, w, read_feed_lines(spark, source_dir), erp_lines, L.as_of)
+
 
 # ----------------------------------------------------------------------- streams
 def _landing(source_dir: str) -> str:

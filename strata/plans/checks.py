@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import fold_key, int_to_date
+from strata.functions.measures import repaired_amount, repaired_price
 from strata.operators import quality as Q
 from strata.plans import silver as S
 
@@ -126,6 +127,19 @@ def check_birthdate_bounds(demographics: DataFrame, as_of: dt.datetime) -> DataF
     return Q.check_date_bounds(demographics, "bdate", BIRTHDATE_LO, as_of)
 
 
+def audit_sales_repairs(sales: DataFrame) -> DataFrame:
+    """Sales lines whose amount or price cleansing changes, raw beside repaired.
+
+    Repairs are worked out in 64 bits; ``too_large`` marks those that the silver columns cannot
+    hold, which is why silver shows NULL there.
+    """
+    measures = ("sls_sales", "sls_quantity", "sls_price")
+    repairs = {"repaired_sales": repaired_amount(*measures, kind="bigint"), "repaired_price": repaired_price(*measures, kind="bigint")}
+    fits = [F.coalesce(F.col(c).between(-(2**31), 2**31 - 1), F.lit(True)) for c in repairs]
+    changed = ~F.col("repaired_sales").eqNullSafe(F.col("sls_sales")) | ~F.col("repaired_price").eqNullSafe(F.col("sls_price"))
+    return sales.select("sls_ord_num", "sls_prd_key", *measures).withColumns(repairs).where(changed).withColumn("too_large", ~(fits[0] & fits[1]))
+
+
 # --------------------------------------------------------------------------- references
 def check_sales_customer_refs(sales: DataFrame, silver_customers: DataFrame) -> DataFrame:
     """Raw sales lines whose customer id is NOT IN the cleansed customer ids."""
@@ -142,15 +156,15 @@ def check_sales_product_refs(sales: DataFrame, silver_products: DataFrame) -> Da
 
 
 def check_demographic_refs(demographics: DataFrame, silver_customers: DataFrame) -> DataFrame:
-    """ERP demographic rows whose cleaned id is NOT IN the cleansed customer numbers."""
+    """ERP demographic rows whose cleaned id is no cleansed customer's number; customers without one hide nothing."""
     child = demographics.select(S.clean_demographic_id(F.col("cid")).alias("cid"), "bdate", "gen")
-    return Q.check_foreign_key(child, fold_key("cid"), silver_customers, fold_key("cst_key"))
+    return Q.check_foreign_key(child, fold_key("cid"), silver_customers.where("cst_key IS NOT NULL"), fold_key("cst_key"))
 
 
 def check_location_refs(locations: DataFrame, silver_customers: DataFrame) -> DataFrame:
-    """ERP location rows whose cleaned id is NOT IN the cleansed customer numbers."""
+    """ERP location rows whose cleaned id is no cleansed customer's number; customers without one hide nothing."""
     child = locations.select(S.clean_location_id(F.col("cid")).alias("cid"), "cntry")
-    return Q.check_foreign_key(child, fold_key("cid"), silver_customers, fold_key("cst_key"))
+    return Q.check_foreign_key(child, fold_key("cid"), silver_customers.where("cst_key IS NOT NULL"), fold_key("cst_key"))
 
 
 # --------------------------------------------------------------------------- join fan-out

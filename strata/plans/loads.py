@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schemas
+from strata.operators.materialize import materialize
 from strata.plans import gold, silver
 from strata.session import load_time
-from strata.sources import feeds
+from strata.sources import csv_feeds, feeds
 from strata.sources.warehouse import Warehouse, stamp_load_time
 
 GOLD_RELATIONS = ("dim_customers", "dim_products", "fact_sales")
@@ -60,27 +61,21 @@ def load_bronze(
     Each feed replaces its table with the accepted lines of all its files.  A feed with more
     than ``max_errors`` rejected lines fails: its table keeps the previous content and the
     later feeds are not attempted.  Rejected lines of every attempted feed replace its
-    quarantine table ``bronze.<table>_rejects``.  Both tables record the names of their files,
-    so that a later append does not load these again.
+    quarantine table ``bronze.<table>_rejects``.  Both tables keep the file and number of each
+    line, so that a later append does not load these again.
     """
     report = []
     for spec in feeds.FEEDS:
         start, n_rejected = time.monotonic(), 0
         try:
-            parsed = feeds.parse_feed(feed_lines, spec)
-            rejected = feeds.rejected_rows(parsed)
-            files = feed_lines.where(F.col("file_name").startswith(spec.prefix)).select("file_name").distinct()
-            n_rejected = warehouse.replace(rejected, "bronze", f"{spec.table}_rejects", meta=files)
+            parsed = materialize(feeds.parse_feed(feed_lines, spec))
+            n_rejected = warehouse.replace(feeds.rejected_rows(parsed), "bronze", f"{spec.table}_rejects")
             if n_rejected > max_errors:
                 raise FeedRejectLimit(
                     f"{n_rejected} rejected lines exceed the limit of {max_errors}"
                 )
             rows = warehouse.replace(
-                feeds.accepted_rows(parsed, spec, keep_source=False),
-                "bronze",
-                spec.table,
-                schema=schemas.BRONZE[spec.table],
-                meta=files,
+                feeds.accepted_rows(parsed, spec), "bronze", spec.table, schema=schemas.BRONZE[spec.table]
             )
             report.append(("bronze", spec.table, rows, n_rejected, time.monotonic() - start, "ok", None))
         except Exception as exc:  # the report carries the failure; later feeds are skipped
@@ -91,6 +86,14 @@ def load_bronze(
     return spark.createDataFrame(report, schemas.BRONZE_LOAD_REPORT)
 
 
+def store_silver(
+    warehouse: Warehouse, name: str, bronze: DataFrame, as_of: dt.datetime, loaded_at: dt.datetime | None = None
+) -> int:
+    """Cleanse one bronze table and replace its silver table; returns the rows."""
+    df = stamp_load_time(silver.build_silver(name, bronze, as_of), loaded_at or load_time())
+    return warehouse.replace(df, "silver", name, schema=schemas.SILVER[name])
+
+
 def load_silver(
     spark: SparkSession,
     warehouse: Warehouse,
@@ -104,8 +107,7 @@ def load_silver(
     for name in schemas.SILVER_ORDER:
         start = time.monotonic()
         try:
-            df = stamp_load_time(silver.build_silver(name, bronze_of(name), as_of), loaded_at)
-            rows = warehouse.replace(df, "silver", name, schema=schemas.SILVER[name])
+            rows = store_silver(warehouse, name, bronze_of(name), as_of, loaded_at)
             report.append(("silver", name, rows, time.monotonic() - start, "ok", None))
         except Exception as exc:  # the report carries the failure; later tables are skipped
             report.append(("silver", name, 0, time.monotonic() - start, "failed", _error_text(exc)))
@@ -117,33 +119,30 @@ def publish_gold(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Store both dimensions and the fact from the stored silver tables, then publish all three.
 
     The dimensions are numbered once and the fact is built from their stored rows, so the
-    three always agree. Published names switch only after all are stored: a failed build
-    raises :class:`GoldBuildError` and leaves every relation as it was.
+    three always agree.  They are shown only after all are stored: a failed build raises
+    :class:`GoldBuildError` and leaves every relation as it was.
     Returns ``(relation, rows)``.
     """
 
-    def stored(layer: str, name: str) -> DataFrame:
-        return warehouse.read(layer, name, getattr(schemas, layer.upper())[name])
+    def silver_tables(*names: str) -> list[DataFrame]:
+        return [warehouse.read("silver", n, schemas.SILVER[n]) for n in names]
 
+    saved: dict[str, tuple[str, int]] = {}
     builds = {
-        "dim_customers": lambda: gold.dim_customers(*(stored("silver", n) for n in ("crm_cust_info", "erp_cust_az12", "erp_loc_a101"))),
-        "dim_products": lambda: gold.dim_products(*(stored("silver", n) for n in ("crm_prd_info", "erp_px_cat_g1v2"))),
-        "fact_sales": lambda: gold.fact_sales(stored("silver", "crm_sales_details"), stored("gold", "dim_products"), stored("gold", "dim_customers")),
+        "dim_customers": lambda: gold.dim_customers(*silver_tables("crm_cust_info", "erp_cust_az12", "erp_loc_a101")),
+        "dim_products": lambda: gold.dim_products(*silver_tables("crm_prd_info", "erp_px_cat_g1v2")),
+        "fact_sales": lambda: gold.fact_sales(
+            *silver_tables("crm_sales_details"), *(spark.table(saved[n][0]) for n in ("dim_products", "dim_customers"))
+        ),
     }
-    store = Warehouse(spark, warehouse.root, publish=False)
-    counts = {}
     for name in GOLD_RELATIONS:
         try:
-            counts[name] = store.replace(builds[name](), "gold", name, schema=schemas.GOLD[name])
+            saved[name] = warehouse.save(builds[name](), "gold", name, schema=schemas.GOLD[name])
         except Exception as exc:
             raise GoldBuildError(name, exc) from exc
-    for name in schemas.SILVER_ORDER:
-        warehouse.register("silver", name)
     for name in GOLD_RELATIONS:
-        warehouse.register("gold", name)
-    return spark.createDataFrame(
-        [(r, int(counts[r])) for r in GOLD_RELATIONS], "relation string, rows bigint"
-    )
+        warehouse.show("gold", name, saved[name][0], schemas.GOLD[name].fieldNames())
+    return spark.createDataFrame([(r, saved[r][1]) for r in GOLD_RELATIONS], "relation string, rows bigint")
 
 
 def refresh_warehouse(
@@ -205,10 +204,8 @@ def refresh_from_files(
     gold.  A failed bronze feed stops the chain with :class:`LoadError` carrying the report;
     every table keeps its last successful content.
     """
-    from strata.sources.csv_feeds import load_erp_feeds
-
     report = load_bronze(spark, warehouse, feed_lines, max_errors).drop("rejected")
-    erp = load_erp_feeds(spark, warehouse, erp_dir, max_errors).drop("rejected")
+    erp = csv_feeds.load_erp_feeds(spark, warehouse, erp_dir, max_errors).drop("rejected")
     report = report.unionByName(erp)
     failed = report.where(F.col("status") != "ok").limit(1).collect()
     if failed or report.count() < 6:
@@ -223,3 +220,34 @@ def refresh_from_files(
     except LoadError as exc:
         raise LoadError(str(exc), report.unionByName(exc.report)) from exc
     return report.unionByName(rest)
+
+
+def reload_from_files(
+    spark: SparkSession, warehouse: Warehouse, folder: str, as_of: dt.datetime, keep_days: float = 7
+) -> DataFrame:
+    """The whole chain from the CSV files in ``folder``: six bronze tables, six silver ones, gold.
+
+    Any number of lines may be rejected; they are quarantined and counted in the report.  A table
+    that fails ends the run with :class:`LoadError`: later tables and layers are not attempted,
+    and every table keeps its last successful content.  After a complete run, contents that were
+    replaced more than ``keep_days`` ago are freed.
+    """
+    report, failure = [], None
+    for spec in (*feeds.FEEDS, *feeds.ERP_FEEDS):
+        start = time.monotonic()
+        try:
+            totals = csv_feeds.load_feed_files(warehouse, folder, spec).agg(F.sum("rows"), F.sum("rejected")).first()
+            report.append(("bronze", spec.table, totals[0] or 0, totals[1] or 0, time.monotonic() - start, "ok", None))
+        except Exception as exc:  # the report carries the failure; later tables are skipped
+            failure = exc
+            report.append(("bronze", spec.table, 0, 0, time.monotonic() - start, "failed", _error_text(exc)))
+            break
+    bronze = spark.createDataFrame(report, schemas.BRONZE_LOAD_REPORT)
+    if failure is not None:
+        raise LoadError(f"bronze load failed at {spec.table}: {failure}", bronze) from failure
+    try:
+        rest = refresh_warehouse(spark, warehouse, lambda name: warehouse.read("bronze", name, schemas.BRONZE[name]), as_of)
+    except LoadError as exc:
+        raise LoadError(str(exc), bronze.unionByName(exc.report, allowMissingColumns=True)) from exc
+    warehouse.free_replaced(keep_days)
+    return bronze.unionByName(rest, allowMissingColumns=True)

@@ -95,3 +95,19 @@ BRONZE_LOAD_REPORT = _struct(
     ("layer", S), ("table_name", S), ("rows", L), ("rejected", L), ("seconds", DBL),
     ("status", S), ("error", S),
 )
+
+
+def hidden_columns(layer: str, table: str) -> dict[str, str | None]:
+    """Columns that a table stores beside those it shows; it is partitioned by the first.
+
+    The value is the SQL that derives the column, or None where the loaded rows bring it. Bronze
+    CRM tables keep the file and line that each row came from. Merges then find the order months
+    or the blocks of customer ids that they have to write anew.
+    """
+    if layer == "bronze" and table in ("crm_cust_info", "crm_prd_info", "crm_sales_details"):
+        return {"file_name": None, "line_no": None}
+    if (layer, table) == ("silver", "crm_sales_details"):
+        return {"order_month": "coalesce(date_format(sls_order_dt, 'yyyy-MM'), 'none')"}
+    if (layer, table) == ("silver", "crm_cust_info"):
+        return {"id_block": "cast(cst_id div 1000000 AS string)"}
+    return {}

@@ -62,6 +62,14 @@ SALES = FeedSpec(
 )
 FEEDS = (CUSTOMERS, PRODUCTS, SALES)
 
+# Feeds of the ERP system: demographics, locations and product categories.
+DEMOGRAPHICS = FeedSpec("cust_az12_", "erp_cust_az12", (("cid", "string"), ("bdate", "date"), ("gen", "string")))
+LOCATIONS = FeedSpec("loc_a101_", "erp_loc_a101", (("cid", "string"), ("cntry", "string")))
+CATEGORIES = FeedSpec(
+    "px_cat_g1v2_", "erp_px_cat_g1v2", (("id", "string"), ("cat", "string"), ("subcat", "string"), ("maintenance", "string"))
+)
+ERP_FEEDS = (DEMOGRAPHICS, LOCATIONS, CATEGORIES)
+
 _INT_TEXT = r"^-?[0-9]+\z"
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -99,8 +107,7 @@ def parse_feed(feed_lines: DataFrame, spec: FeedSpec) -> DataFrame:
     ``reason`` cannot be pushed below the aggregate, so the split is never recomputed inside
     it.  Everything else is map-only.
     """
-    text = F.regexp_replace(F.col("line"), r"\r\z", "")
-    n = len(spec.fields)
+    text = without_cr(F.col("line"))
     split = (
         feed_lines.where(F.col("file_name").startswith(spec.prefix) & (F.col("line_no") > 1))
         .select("file_name", "line_no", "line", (text == F.lit("")).alias("__blank"), F.split(text, ",", -1).alias("__parts"))
@@ -111,6 +118,27 @@ def parse_feed(feed_lines: DataFrame, spec: FeedSpec) -> DataFrame:
             F.first("__parts").alias("__parts"),
         )
     )
+    return _typed(split, spec)
+
+
+def parse_files(lines: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Parse lines read from the CSV files of one feed (``file_name, line``), headers left out.
+
+    As :func:`parse_feed`, but map-only, because a file holds each of its lines once; ``line_no`` is
+    NULL.  The generated row keeps the split from being computed again for each rule.
+    """
+    text = without_cr(F.col("line"))
+    once = F.inline(F.array(F.struct((text == F.lit("")).alias("__blank"), F.split(text, ",", -1).alias("__parts"))))
+    return _typed(lines.select("file_name", F.lit(None).cast("int").alias("line_no"), "line", once), spec)
+
+
+def without_cr(line: Column) -> Column:
+    return F.regexp_replace(line, r"\r\z", "")
+
+
+def _typed(split: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Typed fields and the reject reason of split lines."""
+    n = len(spec.fields)
     field = [F.col("__parts").getItem(i) for i in range(n)]
     too_long = F.exists(F.col("__parts"), lambda x: F.length(x) > MAX_FIELD_CHARS)
     reason = (

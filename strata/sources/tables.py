@@ -40,9 +40,12 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return conform_table(df, schema) if schema is not None else df
 
 
-def read_feed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delivered CSV files as text lines: ``file_name, line_no, line``."""
-    return conform_table(spark.read.parquet(table_path(source_dir, "feed_lines")), schemas.FEED_LINES)
+def read_feed_lines(spark: SparkSession, source_dir: str, table: str = "feed_lines") -> DataFrame:
+    """Delivered CSV files as text lines: ``file_name, line_no, line``.
+
+    CRM files are in ``feed_lines``, ERP files in ``erp_feed_lines``.
+    """
+    return conform_table(spark.read.parquet(table_path(source_dir, table)), schemas.FEED_LINES)
 
 
 def table_scan(spark: SparkSession, table: str, cols: list[str] | None = None) -> DataFrame:

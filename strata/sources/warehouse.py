@@ -1,259 +1,243 @@
-"""The layered table store: staged full refreshes, exactly-once appends, named publishing.
+"""Stored tables of the three layers, as ordinary tables of Spark's catalog.
 
-A table lives in ``<root>/<layer>/<table>/`` as a series of *segments*, each a folder named
-``<seq>-<kind>-<token>`` holding Parquet files under ``data/``, optional bookkeeping rows under
-``meta/`` and, once everything is written, an empty ``_COMMITTED`` marker.  ``kind`` is
-``snapshot`` or ``append``:
+Each refresh saves a table's new content as a table of its own and then points a view at it, so
+a load that fails or stops leaves the former content readable. Replaced contents are dropped by
+:meth:`Warehouse.free_replaced`. Readers use the view, which is also published as
+``<layer>.<table>``.
 
-* a snapshot replaces the table's content (truncate and load);
-* an append adds rows to the latest snapshot (insert without truncating).
+Two kinds of change add to the current content instead of replacing it:
 
-Readers take the latest committed snapshot plus the committed appends after it and ignore
-any folder without a marker.  A write that fails or is interrupted therefore leaves the
-previous content readable, and a rerun writes a fresh segment: nothing is overwritten or
-deleted.  The marker is created only after Spark's own job commit, so a segment is either
-wholly visible or not at all.
+* delivered lines keep the file and line number they came from. A line that the table has
+  already is left out when lines are appended, so repeating an append that stopped half-way
+  completes it, and only the partitions of the delivered files are read for that;
+* a merge replaces whole partitions. Their new rows are saved first and then moved in, so a
+  merge that stopped is finished by the next one, and other partitions keep their files.
 
-Every table is also published in the session catalog as the view ``<layer>.<table>`` over
-its current segments, so analysts can query it by name with SQL.
+Catalogs that live as long as their session (Spark's default) lose the names, not the files,
+when it ends. A warehouse meant to last needs a lasting one, such as a Hive metastore.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+import time
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata import schemas
 from strata.session import shared_dir, ts_literal
-from strata.sources.tables import conform_table
+from strata.sources.tables import conform_table, table_scan
 
-MARKER = "_COMMITTED"
-
-
-@dataclass(frozen=True)
-class Segment:
-    seq: int
-    kind: str
-    path: str
-
-    @property
-    def data(self) -> str:
-        return f"{self.path}/data"
-
-    @property
-    def meta(self) -> str:
-        return f"{self.path}/meta"
+VERSION = "strata.version"
 
 
 class Warehouse:
     """Tables of the bronze, silver and gold layers below one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, publish: bool = True):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.publish = publish
+        self.database = f"strata_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}'")
 
     @classmethod
     def default(cls, spark: SparkSession) -> "Warehouse":
         """The warehouse in the cluster's shared folder (``spark.checkpoint.dir``)."""
         return cls(spark, f"{shared_dir(spark)}/strata-warehouse")
 
-    # ----------------------------------------------------------------- file system
-    def _path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
-    def _list_dirs(self, path: str) -> list[str]:
-        fs, p = self._path(path)
-        if not fs.exists(p):
-            return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-
-    def _exists(self, path: str) -> bool:
-        fs, p = self._path(path)
-        return bool(fs.exists(p))
-
-    def _touch(self, path: str) -> None:
-        fs, p = self._path(path)
-        fs.create(p, False).close()
-
-    # ----------------------------------------------------------------- segments
-    def table_dir(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}"
-
-    def _committed_names(self, base: str) -> set[str]:
-        """Names of the committed segments below ``base``: one glob for every marker."""
-        fs, p = self._path(f"{base}/*/{MARKER}")
-        found = fs.globStatus(p)
-        return {st.getPath().getParent().getName() for st in (found or [])}
-
-    def segments(self, layer: str, table: str, committed: bool = True) -> list[Segment]:
-        base = self.table_dir(layer, table)
-        names = self._list_dirs(base)
-        if committed:
-            done = self._committed_names(base)
-            names = [n for n in names if n in done]
-        out = []
-        for name in names:
-            parts = name.split("-", 2)
-            if len(parts) != 3 or not parts[0].isdigit():
-                continue
-            out.append(Segment(int(parts[0]), parts[1], f"{base}/{name}"))
-        return sorted(out, key=lambda s: (s.seq, s.path))
-
-    def live_segments(self, layer: str, table: str) -> list[Segment]:
-        """The latest committed snapshot and the committed appends after it."""
-        segs = self.segments(layer, table)
-        snaps = [i for i, s in enumerate(segs) if s.kind == "snapshot"]
-        return segs[snaps[-1]:] if snaps else segs
+    # ----------------------------------------------------------------- versions
+    def _version_behind(self, view: str) -> str | None:
+        """Name of the saved content that a view reads."""
+        if not self.spark.catalog.tableExists(view):
+            return None
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {view}").where(F.col("key") == VERSION).first()
+        return found and found["value"]
+
+    def current(self, layer: str, table: str) -> str | None:
+        """Name of the table's current content, or None before its first load."""
+        return self._version_behind(f"{self.database}.{layer}_{table}")
 
     def exists(self, layer: str, table: str) -> bool:
-        return bool(self.live_segments(layer, table))
-
-    def _new_segment(self, layer: str, table: str, kind: str, tag: str | None) -> Segment:
-        every = self.segments(layer, table, committed=False)
-        seq = (every[-1].seq + 1) if every else 1
-        label = f"{tag}.{uuid.uuid4().hex[:12]}" if tag else uuid.uuid4().hex[:12]
-        return Segment(seq, kind, f"{self.table_dir(layer, table)}/{seq:010d}-{kind}-{label}")
-
-    def has_tag(self, layer: str, table: str, tag: str) -> bool:
-        """Whether a committed segment carries ``tag`` (e.g. a stream batch already written)."""
-        return any(
-            s.path.rsplit("/", 1)[-1].split("-", 2)[2].startswith(f"{tag}.")
-            for s in self.segments(layer, table)
-        )
-
-    def _write(
-        self,
-        df: DataFrame,
-        layer: str,
-        table: str,
-        kind: str,
-        schema: T.StructType | None,
-        meta: DataFrame | None,
-        tag: str | None = None,
-        metrics: dict[str, Column] | None = None,
-        accept: Callable[[dict], None] | None = None,
-        keep: Column | None = None,
-    ) -> int:
-        seg = self._new_segment(layer, table, kind, tag)
-        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        extra = [e.alias(n) for n, e in (metrics or {}).items()]
-        observed = df.observe(obs, F.count(F.lit(1)).alias("__seen"), *extra)
-        if keep is not None:
-            observed = observed.where(keep)
-        if schema is not None:
-            observed = conform_table(observed, schema)
-        out = Observation(f"kept_{uuid.uuid4().hex[:8]}")
-        observed.observe(out, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(seg.data)
-        if accept is not None:
-            # Raising here leaves the segment without its marker: it never becomes visible.
-            accept(dict(obs.get))
-        obs = out
-        if meta is not None:
-            meta.write.mode("errorifexists").parquet(seg.meta)
-        self._touch(f"{seg.path}/{MARKER}")
-        if self.publish:
-            self.register(layer, table)
-        return int(obs.get["rows"])
-
-    # ----------------------------------------------------------------- public API
-    def replace(
+        return self.current(layer, table) is not None
+
+    def _saved(self, pattern: str) -> list[str]:
+        """Names of saved contents that match a pattern, oldest first."""
+        rows = self.spark.sql(f"SHOW TABLES IN {self.database} LIKE '{pattern}'").collect()
+        return sorted(f"{self.database}.{r.tableName}" for r in rows if "__" in r.tableName)
+
+    def save(
         self,
         df: DataFrame,
         layer: str,
         table: str,
         schema: T.StructType | None = None,
-        meta: DataFrame | None = None,
-        tag: str | None = None,
         metrics: dict[str, Column] | None = None,
         accept: Callable[[dict], None] | None = None,
         keep: Column | None = None,
-    ) -> int:
-        """Replace a table's whole content; returns the rows written.
+    ) -> tuple[str, int]:
+        """Save a new content without showing it; returns its name and number of rows.
 
-        The new content is written as a fresh snapshot segment and becomes visible only when
-        complete, so a failed load keeps the previous content readable.  ``metrics`` are
-        aggregate expressions observed over the input in the same pass as the write; ``accept``
-        receives them before the commit and may raise to abandon the load; ``keep`` filters the
+        ``metrics`` are aggregate expressions observed over the input in the same pass as the
+        write; ``accept`` receives them and may raise to abandon the load; ``keep`` filters the
         rows written after the metrics are taken.
         """
-        return self._write(df, layer, table, "snapshot", schema, meta, tag, metrics, accept, keep)
-
-    def append(
-        self,
-        df: DataFrame,
-        layer: str,
-        table: str,
-        schema: T.StructType | None = None,
-        meta: DataFrame | None = None,
-        tag: str | None = None,
-    ) -> int:
-        """Add rows to a table without truncating it; returns the rows written.
-
-        ``meta`` holds bookkeeping rows committed together with the data, such as the names
-        of the files or the stream batch the rows came from; ``tag`` marks the segment so that
-        a rerun can tell it was already written (:meth:`has_tag`).
+        seen = Observation(f"seen_{uuid.uuid4().hex[:8]}")
+        if metrics:
+            df = df.observe(seen, *[e.alias(n) for n, e in metrics.items()])
+        df = _stored_columns(df if keep is None else df.where(keep), layer, table, schema)
+        part = _part_column(df, layer, table)
+        name = f"{self.database}.{layer}_{table}__{time.time_ns():020d}"
+        columns = [f for f in df.schema.fields if f.name != part] + [f for f in df.schema.fields if f.name == part]
+        listed = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
+        self.spark.sql(f"CREATE TABLE {name} ({listed}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
+                       + (f" PARTITIONED BY (`{part}`)" if part else ""))
+        rows = self._insert(df, name, part)
+        if accept is not None:
+            accept(dict(seen.get) if metrics else {})
+        return name, rows
+
+    def _insert(self, df: DataFrame, name: str, part: str | None, overwrite: bool = False) -> int:
+        """Write rows to a saved content, those of one partition in few files; returns their number."""
+        written = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        if part:
+            df = df.hint("rebalance", F.col(part))
+        # Counted last: adaptive execution may drop what comes before the exchange of an empty input.
+        df = df.select(*self.spark.table(name).columns).observe(written, F.count(F.lit(1)).alias("rows"))
+        df.write.insertInto(name, overwrite=overwrite)
+        # A stream writes from a session of its own, which leaves this one's list of files as it was.
+        self.spark.catalog.refreshTable(name)
+        return int(written.get["rows"])
+
+    def show(self, layer: str, table: str, name: str, columns: list[str]) -> None:
+        """Make a saved content the current one, and publish it as ``<layer>.<table>``."""
+        body = f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM {name}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/_published/{layer}'")
+        for view in (f"{self.database}.{layer}_{table}", f"{layer}.{table}"):
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('{VERSION}' = '{name}') AS {body}")
+
+    def free_replaced(self, keep_days: float = 7, now: dt.datetime | None = None) -> list[str]:
+        """Drop contents that were replaced or abandoned and are older than ``keep_days``.
+
+        Contents that a table or a published name still reads stay. Returns the dropped names.
         """
-        return self._write(df, layer, table, "append", schema, meta, tag)
-
-    def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """Current content of a table: its latest snapshot plus later appends."""
-        segs = self.live_segments(layer, table)
-        if not segs:
-            if schema is None:
-                raise FileNotFoundError(f"table {layer}.{table} has no committed content")
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(*[s.data for s in segs])
-        return conform_table(df, schema) if schema is not None else df
-
-    def read_meta(self, layer: str, table: str, schema: T.StructType) -> DataFrame:
-        """Bookkeeping rows of the live segments (empty when there are none)."""
-        paths = [s.meta for s in self.live_segments(layer, table) if self._exists(s.meta)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return conform_table(self.spark.read.schema(schema).parquet(*paths), schema)
-
-    def compact(self, layer: str, table: str, meta_schema: T.StructType | None = None) -> int:
-        """Rewrite a table's live segments as one snapshot, keeping content and ledger.
-
-        Tables fed by many appends (one per stream batch) gain one segment each; compacting
-        makes later reads and catalog views touch one folder.  The bookkeeping rows of the
-        live segments move into the snapshot, so ledgers stay complete.  Older segments are
-        left in place, as with every write.  Returns the rows written.
+        now = now or dt.datetime.now()
+        views = [r.tableName for r in self.spark.sql(f"SHOW VIEWS IN {self.database}").withColumnRenamed("viewName", "tableName").collect()]
+        used = {self._version_behind(f"{self.database}.{v}") for v in views}
+        used |= {self._version_behind(v.replace("_", ".", 1)) for v in views}
+        dropped = []
+        for name in self._saved("*__*"):
+            saved_at = dt.datetime.fromtimestamp(int(name.split("__")[1]) / 1e9)
+            if name.split("__pending")[0] not in used and now - saved_at >= dt.timedelta(days=keep_days):
+                self.spark.sql(f"DROP TABLE {name}")
+                dropped.append(name)
+        return dropped
+
+    def storage(self, tables: list[tuple[str, str]]) -> DataFrame:
+        """Rows that tables show beside rows in all their files, replaced contents included.
+
+        Returns ``layer, table_name, rows, stored_rows``; the two counts are equal once replaced
+        contents are freed.
+        """
+        found = []
+        for layer, table in tables:
+            files = self.spark.read.option("recursiveFileLookup", True).parquet(f"{self.root}/{layer}_{table}__*")
+            found.append((layer, table, self.read(layer, table).count(), files.count()))
+        return self.spark.createDataFrame(found, "layer string, table_name string, rows bigint, stored_rows bigint")
+
+    # ----------------------------------------------------------------- content
+    def replace(self, df: DataFrame, layer: str, table: str, schema: T.StructType | None = None, **options) -> int:
+        """Replace a table's whole content once it is saved; returns the rows. Options as in :meth:`save`."""
+        name, rows = self.save(df, layer, table, schema, **options)
+        self.show(layer, table, name, (schema or df.schema).fieldNames())
+        return rows
+
+    def append(self, df: DataFrame, layer: str, table: str, schema: T.StructType | None = None) -> int:
+        """Add rows to a table without clearing it; returns the rows added. A rerun adds them again."""
+        name = self.current(layer, table)
+        if name is None:
+            return self.replace(df, layer, table, schema)
+        df = _stored_columns(df, layer, table, schema)
+        return self._insert(df, name, _part_column(df, layer, table))
+
+    def append_lines(self, df: DataFrame, layer: str, table: str, schema: T.StructType | None = None) -> int:
+        """Add delivered lines (``file_name``, ``line_no``, ...) that the table doesn't have yet.
+
+        Takes rows that are cheap to read twice. Only partitions of the delivered files are read. A
+        stored row without a line number tells that its whole file is there.
         """
-        segs = self.live_segments(layer, table)
-        if len(segs) <= 1:
+        name = self.current(layer, table)
+        if name is None:
+            return self.append(df, layer, table, schema)
+        files = [r[0] for r in df.select("file_name").where("file_name IS NOT NULL").distinct().collect()]
+        if not files:
             return 0
-        data = self.spark.read.parquet(*[s.data for s in segs])
-        meta = self.read_meta(layer, table, meta_schema) if meta_schema is not None else None
-        return self.replace(data, layer, table, meta=meta)
-
-    # ----------------------------------------------------------------- catalog
-    def _ensure_namespace(self, layer: str) -> None:
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/_catalog/{layer}'"
-        )
-
-    def register(self, layer: str, table: str) -> None:
-        """Publish ``<layer>.<table>`` as a catalog view over the table's live segments."""
-        segs = self.live_segments(layer, table)
-        if not segs:
-            return
-        self._ensure_namespace(layer)
-        body = " UNION ALL ".join(f"SELECT * FROM parquet.`{s.data}`" for s in segs)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} AS {body}")
-
-    def publish_view(self, layer: str, name: str, sql: str) -> DataFrame:
-        """Publish a named relation computed on every read (like a database view)."""
-        self._ensure_namespace(layer)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {sql}")
-        return self.spark.table(f"{layer}.{name}")
+        # An append that stopped may have left files in a partition that the catalog doesn't list.
+        quoted = " ".join("PARTITION (file_name='{}')".format(f.replace("\\", "\\\\").replace("'", "\\'")) for f in files)
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {quoted}")
+        self.spark.catalog.refreshTable(name)
+        known = self.spark.table(name).where(F.col("file_name").isin(files)).select("file_name", "line_no")
+        whole = known.where("line_no IS NULL").select("file_name").distinct()
+        df = df.join(known, ["file_name", "line_no"], "left_anti").join(whole, "file_name", "left_anti")
+        return self.append(df, layer, table, schema)
+
+    def replace_parts(self, df: DataFrame, parts: list[str], layer: str, table: str) -> None:
+        """Replace the named partitions of a table by ``df``, which holds all their rows.
+
+        ``df`` may derive from the table itself (:meth:`stored`).
+        """
+        name = self.current(layer, table)
+        part = _part_column(df, layer, table)
+        marks = self.spark.createDataFrame([(p,) for p in parts], f"{part} string")
+        rows = df.withColumn("__kept", F.lit(True)).unionByName(marks.withColumn("__kept", F.lit(False)), allowMissingColumns=True)
+        # The catalog lists this table only once it is complete.
+        rows.write.saveAsTable(f"{name}__pending{time.time_ns():020d}")
+        self.finish_parts(layer, table)
+
+    def finish_parts(self, layer: str, table: str) -> None:
+        """Move saved partitions in, also those of a merge that stopped before it did."""
+        name = self.current(layer, table)
+        for pending in self._saved(f"{name.split('.')[1]}__pending*") if name else []:
+            rows = self.spark.table(pending)
+            part = _part_column(rows, layer, table)
+            self._insert(rows.where("__kept"), name, part, overwrite=True)
+            emptied = rows.groupBy(part).agg(F.bool_or("__kept").alias("any")).where("NOT any").collect()
+            for row in emptied:
+                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({part} = '{row[0]}')")
+            self.spark.sql(f"DROP TABLE {pending}")
+
+    def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
+        """Current content of a table; without one, no rows of ``schema``."""
+        if self.exists(layer, table):
+            df = table_scan(self.spark, f"{self.database}.{layer}_{table}")
+            return conform_table(df, schema) if schema is not None else df
+        if schema is None:
+            raise FileNotFoundError(f"table {layer}.{table} has no content")
+        return self.spark.createDataFrame([], schema)
+
+    def stored(self, layer: str, table: str) -> DataFrame:
+        """Current content with the columns that readers don't see, such as its partition."""
+        self.finish_parts(layer, table)
+        return self.spark.table(self.current(layer, table))
+
+
+def _stored_columns(df: DataFrame, layer: str, table: str, schema: T.StructType | None) -> DataFrame:
+    """Rows in the declared columns, and those that the table keeps beside them."""
+    if schema is None:
+        return df
+    hidden = schemas.hidden_columns(layer, table)
+    brought = T.StructType([f for f in schemas.FEED_LINES if hidden.get(f.name, "") is None])
+    return conform_table(df, T.StructType([*schema, *brought])).withColumns({n: F.expr(e) for n, e in hidden.items() if e})
+
+
+def _part_column(df: DataFrame, layer: str, table: str) -> str | None:
+    """The column that a table is partitioned by, if any: its own choice, else the delivered file."""
+    part = next(iter(schemas.hidden_columns(layer, table)), "file_name")
+    return part if part in df.columns and len(df.columns) > 1 else None
 
 
 def stamp_load_time(df: DataFrame, loaded_at, col: str = "dwh_create_date") -> DataFrame:

@@ -2,48 +2,35 @@
 
 Lines (``file_name, line_no, line``) arrive as Parquet files in a landing folder and are read
 with ``readStream``.  Each micro-batch is applied by ``foreachBatch`` with exactly-once
-effect:
-
-* the batch's output and the lines it consumed are committed as one tagged segment
-  (``strata.sources.warehouse``).  The tag names the stream and the batch, so a batch that
-  Spark re-runs after a restart is skipped, and a new stream on an old table is not;
-* a line already consumed by an earlier batch is ignored (a file delivered twice counts
-  once), while the rest of its file still arrives; copies inside one batch are de-duplicated
-  by ``(file_name, line_no)``;
-* side tables (rejected and late lines) carry the same tag and are written once per batch;
+effect, because every stored row keeps the file and line that it came from:
+
+* a line that the table has already is left out, whether Spark repeats a batch after a restart,
+  a file is delivered twice, or another stream brought the line.  Only the partitions of the
+  batch's own files are read for that, so a batch costs no more when the table has grown;
+* copies inside one batch are merged by ``(file_name, line_no)`` when lines are parsed;
 * progress lives in the checkpoint folder, so a stopped stream resumes where it stopped.
 
-The ledger holds one row of 64 bits for 64 lines of a file, so it stays far smaller than the
-lines themselves, and a large file spreads over many tasks.  Aggregating jobs append per-batch partial aggregates and combine them
-when read, so their result does not depend on how the input was batched.
+Counts are taken from the stored lines when read, so they do not depend on the batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata import schemas
 from strata.functions import fold_key
 from strata.operators.joins import broadcast_if_small
-from strata.operators.windows import latest_per_key
+from strata.operators.materialize import materialize
 from strata.plans import silver
+from strata.plans.merges import delivered_rows, merge_customer_rows
 from strata.session import load_time
 from strata.sources import feeds
 from strata.sources.warehouse import Warehouse, stamp_load_time
 
-# Which lines of a file a table has: bit n of ``seen`` stands for line 64 * block + n.
-LEDGER = T.StructType(
-    [
-        T.StructField("file_name", T.StringType(), True),
-        T.StructField("block", T.IntegerType(), True),
-        T.StructField("seen", T.LongType(), True),
-    ]
-)
-
 STREAM_SILVER_SALES = T.StructType(
     [
         T.StructField("file_name", T.StringType(), True),
@@ -58,11 +45,12 @@ STREAM_FACT = T.StructType(
         *schemas.GOLD["fact_sales"].fields,
     ]
 )
-DAY_PARTIALS = T.StructType(
+DAY_LINES = T.StructType(
     [
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("line_no", T.IntegerType(), True),
         T.StructField("order_date", T.DateType(), True),
-        T.StructField("lines", T.LongType(), True),
-        T.StructField("sales_amount", T.LongType(), True),
+        T.StructField("sales_amount", T.IntegerType(), True),
     ]
 )
 
@@ -78,38 +66,9 @@ def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
     return reader.parquet(landing)
 
 
-def _batch_tag(spark: SparkSession, batch_id: int) -> str:
-    """Names a batch by its stream (the id kept in the checkpoint folder) and its number."""
-    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
-    return f"{stream}-batch{batch_id:012d}"
-
-
-def append_once(warehouse: Warehouse, df: DataFrame, layer: str, table: str, tag: str, schema: T.StructType | None = None) -> None:
-    """Append a batch's rows to a side table unless an interrupted run already did."""
-    if not warehouse.has_tag(layer, table, tag):
-        warehouse.append(df, layer, table, schema=schema, tag=tag)
-
-
-def _line_bit() -> Column:
-    return F.expr("shiftleft(1L, line_no & 63)")
-
-
-def merged_ledger(ledger: DataFrame) -> DataFrame:
-    """One row per file and block, with the lines of all its rows."""
-    return ledger.groupBy("file_name", "block").agg(F.bit_or("seen").alias("seen"))
-
-
-def new_lines(batch: DataFrame, warehouse: Warehouse, layer: str, table: str, prefix: str) -> tuple[DataFrame, DataFrame]:
-    """A batch's lines of one feed, minus lines already consumed, and the ledger rows of the rest.
-
-    Copies inside the batch are merged when the lines are parsed (:func:`feeds.parse_feed`).
-    """
-    lines = batch.where(F.col("file_name").startswith(prefix)).withColumn("block", F.expr("line_no div 64").cast("int"))
-    done = merged_ledger(warehouse.read_meta(layer, table, LEDGER))
-    seen = F.coalesce(F.col("seen").bitwiseAND(_line_bit()) != 0, F.lit(False))
-    fresh = lines.join(done, ["file_name", "block"], "left").where(~seen)
-    ledger = fresh.groupBy("file_name", "block").agg(F.bit_or(_line_bit()).alias("seen"))
-    return fresh.select(*batch.columns), ledger
+def parsed_batch(batch: DataFrame, spec: feeds.FeedSpec) -> DataFrame:
+    """A batch's lines of one feed, parsed once for all its outputs."""
+    return materialize(feeds.parse_feed(batch, spec))
 
 
 def run_stream(
@@ -138,20 +97,10 @@ def sales_to_silver_batch(warehouse: Warehouse, layer: str = "silver", table: st
     """The ``foreachBatch`` function that cleanses arriving sales lines into ``table``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = _batch_tag(batch.sparkSession, batch_id)
-        if warehouse.has_tag(layer, table, tag):
-            return
-        lines, ledger = new_lines(batch, warehouse, layer, table, feeds.SALES.prefix)
-        ledger = ledger.checkpoint(eager=True)
-        parsed = feeds.parse_feed(lines, feeds.SALES).checkpoint(eager=True)
-        loaded_at = load_time()
-        append_once(warehouse, feeds.rejected_rows(parsed), layer, f"{table}_rejects", tag)
-        rows = feeds.accepted_rows(parsed, feeds.SALES).select(
-            "file_name", "line_no", *silver.silver_sales_columns()
-        )
-        warehouse.append(
-            stamp_load_time(rows, loaded_at), layer, table, schema=STREAM_SILVER_SALES, meta=ledger, tag=tag
-        )
+        parsed = parsed_batch(batch, feeds.SALES)
+        warehouse.append_lines(feeds.rejected_rows(parsed), layer, f"{table}_rejects")
+        rows = feeds.accepted_rows(parsed, feeds.SALES).select("file_name", "line_no", *silver.silver_sales_columns())
+        warehouse.append_lines(stamp_load_time(rows, load_time()), layer, table, schema=STREAM_SILVER_SALES)
 
     return process
 
@@ -179,12 +128,7 @@ def fact_batch(
     cust = dim_customers.select(F.col("customer_id").alias("__cust_key"), "customer_key")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = _batch_tag(batch.sparkSession, batch_id)
-        if warehouse.has_tag(layer, table, tag):
-            return
-        lines, ledger = new_lines(batch, warehouse, layer, table, feeds.SALES.prefix)
-        ledger = ledger.checkpoint(eager=True)
-        accepted = feeds.accepted_rows(feeds.parse_feed(lines, feeds.SALES), feeds.SALES)
+        accepted = feeds.accepted_rows(parsed_batch(batch, feeds.SALES), feeds.SALES)
         cleansed = accepted.select("file_name", "line_no", *silver.silver_sales_columns())
         joined = (
             cleansed.join(broadcast_if_small(prod), fold_key("sls_prd_key") == F.col("__prod_key"), "left")
@@ -203,7 +147,7 @@ def fact_batch(
             F.col("sls_quantity").alias("quantity"),
             F.col("sls_price").alias("price"),
         )
-        warehouse.append(keyed, layer, table, schema=STREAM_FACT, meta=ledger, tag=tag)
+        warehouse.append_lines(keyed, layer, table, schema=STREAM_FACT)
 
     return process
 
@@ -225,15 +169,10 @@ def stream_fact_sales(
 def lines_per_day_batch(
     warehouse: Warehouse, layer: str = "gold", table: str = "stream_order_lines_per_day",
 ) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function appending per-day partial counts; late lines go aside."""
+    """The ``foreachBatch`` function keeping what the daily counts need of each line; late lines go aside."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = _batch_tag(batch.sparkSession, batch_id)
-        if warehouse.has_tag(layer, table, tag):
-            return
-        lines, ledger = new_lines(batch, warehouse, layer, table, feeds.SALES.prefix)
-        ledger = ledger.checkpoint(eager=True)
-        accepted = feeds.accepted_rows(feeds.parse_feed(lines, feeds.SALES), feeds.SALES)
+        accepted = feeds.accepted_rows(parsed_batch(batch, feeds.SALES), feeds.SALES)
         cleansed = accepted.select(
             "file_name", "line_no", *silver.silver_sales_columns(),
             feeds.extract_day(F.col("file_name")).alias("__extract_day"),
@@ -241,25 +180,19 @@ def lines_per_day_batch(
         late = F.coalesce(
             F.col("sls_order_dt") < F.date_sub(F.col("__extract_day"), LATE_AFTER_DAYS), F.lit(False)
         )
-        cleansed = cleansed.withColumn("__late", late).checkpoint(eager=True)
-        side = cleansed.where("__late").drop("__late", "__extract_day")
-        append_once(warehouse, side, layer, f"{table}_late", tag, STREAM_SILVER_SALES)
-        partial = (
-            cleansed.where(~F.col("__late"))
-            .groupBy(F.col("sls_order_dt").alias("order_date"))
-            .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("sls_sales").cast("bigint")).alias("sales_amount"))
+        warehouse.append_lines(cleansed.where(late).drop("__extract_day"), layer, f"{table}_late", STREAM_SILVER_SALES)
+        counted = cleansed.where(~late).select(
+            "file_name", "line_no", F.col("sls_order_dt").alias("order_date"), F.col("sls_sales").alias("sales_amount")
         )
-        warehouse.append(partial, layer, table, schema=DAY_PARTIALS, meta=ledger, tag=tag)
+        warehouse.append_lines(counted, layer, table, schema=DAY_LINES)
 
     return process
 
 
-def combine_day_partials(partials: DataFrame) -> DataFrame:
-    """Combine per-batch partial counts into the final per-day result."""
-    return partials.groupBy("order_date").agg(
-        F.sum("lines").cast("bigint").alias("lines"),
-        F.sum("sales_amount").cast("bigint").alias("sales_amount"),
-    )
+def count_days(lines: DataFrame) -> DataFrame:
+    """Lines and their amount per order date."""
+    amount = F.sum(F.col("sales_amount").cast("bigint")).alias("sales_amount")
+    return lines.groupBy("order_date").agg(F.count(F.lit(1)).alias("lines"), amount)
 
 
 def stream_order_lines_per_day(
@@ -268,7 +201,7 @@ def stream_order_lines_per_day(
 ) -> DataFrame:
     """Count arriving sales lines and repaired amounts per order date, setting late lines aside."""
     run_stream(read_feed_stream(spark, landing, max_files_per_trigger), lines_per_day_batch(warehouse), checkpoint)
-    return combine_day_partials(warehouse.read("gold", "stream_order_lines_per_day", DAY_PARTIALS))
+    return count_days(warehouse.read("gold", "stream_order_lines_per_day", DAY_LINES))
 
 
 def stream_late_lines(
@@ -281,41 +214,14 @@ def stream_late_lines(
 
 
 # ----------------------------------------------------------------------- customer upserts
-def customer_changes_batch(
-    warehouse: Warehouse, layer: str = "silver", table: str = "crm_cust_info",
-) -> Callable[[DataFrame, int], None]:
+def customer_changes_batch(warehouse: Warehouse) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function merging arriving customer lines into silver customers.
 
-    The merged table is written as a new snapshot whose bookkeeping rows carry the full
-    ledger (earlier lines plus this batch's), so ledger and table switch together.
+    Merging a line again changes nothing, so a repeated batch or file does no harm.
     """
-    silver_schema = schemas.SILVER[table]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = _batch_tag(batch.sparkSession, batch_id)
-        if warehouse.has_tag(layer, table, tag):
-            return
-        fresh, consumed = new_lines(batch, warehouse, layer, table, feeds.CUSTOMERS.prefix)
-        parsed = feeds.parse_feed(fresh, feeds.CUSTOMERS)
-        parsed = parsed.checkpoint(eager=True)
-        append_once(warehouse, feeds.rejected_rows(parsed), layer, f"{table}_rejects", tag)
-        loaded_at = load_time()
-        delivered = stamp_load_time(
-            silver.silver_customers(feeds.accepted_rows(parsed, feeds.CUSTOMERS, keep_source=False)),
-            loaded_at,
-        )
-        stored = warehouse.read(layer, table, silver_schema)
-        touched = broadcast_if_small(delivered.select(F.col("cst_id").alias("__id")).distinct())
-        keep = stored.join(touched, F.col("cst_id") == F.col("__id"), "left_anti")
-        contenders = stored.join(touched, F.col("cst_id") == F.col("__id"), "left_semi").withColumn(
-            "__stored", F.lit(1)
-        ).unionByName(delivered.withColumn("__stored", F.lit(0)))
-        business = [c for c in silver_schema.fieldNames() if c not in ("cst_id", "cst_create_date", schemas.LOAD_STAMP)]
-        winners = latest_per_key(
-            contenders, ["cst_id"], ["cst_create_date"], tie_break=["__stored", *business]
-        ).drop("__stored")
-        ledger = merged_ledger(warehouse.read_meta(layer, table, LEDGER).unionByName(consumed))
-        warehouse.replace(keep.unionByName(winners), layer, table, schema=silver_schema, meta=ledger, tag=tag)
+        merge_customer_rows(warehouse, delivered_rows(warehouse, batch, feeds.CUSTOMERS))
 
     return process
 

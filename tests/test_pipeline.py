@@ -15,7 +15,7 @@ from strata.plans import loads, merges, silver
 from strata.plans.layers import Layers
 from strata.sources import feeds
 from strata.sources.tables import read_feed_lines
-from strata.sources.warehouse import MARKER, Warehouse
+from strata.sources.warehouse import Warehouse
 from strata.streaming import feeds as streams
 from tests.conftest import data_dir
 
@@ -72,10 +72,8 @@ def test_interrupted_write_is_invisible(spark, scratch, small):
     layers = Layers(spark, small, AS_OF)
     w.replace(layers.bronze("erp_px_cat_g1v2"), "bronze", "erp_px_cat_g1v2")
     good = rows(w.read("bronze", "erp_px_cat_g1v2"))
-    # A segment whose writer stopped before the commit marker, as after a crash.
-    partial = f"{w.table_dir('bronze', 'erp_px_cat_g1v2')}/9999999999-snapshot-crashed/data"
-    layers.bronze("erp_px_cat_g1v2").limit(3).write.parquet(partial)
-    assert not os.path.exists(os.path.join(os.path.dirname(partial), MARKER))
+    # Saved rows whose load stopped before they were shown, as after a crash.
+    w.save(layers.bronze("erp_px_cat_g1v2").limit(3), "bronze", "erp_px_cat_g1v2")
     assert rows(w.read("bronze", "erp_px_cat_g1v2")) == good
 
 
