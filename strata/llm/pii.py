@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
 import re
+import string
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -123,8 +127,10 @@ def features(text: str, start: int, end: int) -> list[str]:
         found.append(f"luhn {luhn(digits)}")
     if named:
         found.append(f"named {named[1].lower()}")
-    if re.fullmatch(r"[A-Z0-9]{12,}", span) and not span.isdigit():
-        found.append(f"upper code {span[:4]}")
+    code = max(re.findall(r"[0-9A-Za-z]+", span), key=len, default="")
+    if len(code) >= 12 and not code.isdigit():
+        kinds = re.sub(r"(.)\1+", r"\1", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "9", code))))
+        found += [f"code of {''.join(sorted(set(kinds)))} changing {min(len(kinds), 8)}", f"code fills {8 * len(code) // len(span)} of 8"]
     return found
 
 
@@ -198,19 +204,49 @@ class SemiMarkovField:
                             self.weights[kind, f] += rate * step
 
 
+def made_up_credential(rng: random.Random) -> str:
+    """An invented credential of some usual form: a key id, a prefixed token, a hash or an assigned secret."""
+    draw = lambda letters, size: "".join(rng.choices(letters, k=size))
+    upper, mixed = string.ascii_uppercase + string.digits, string.ascii_letters + string.digits
+    value = rng.choice([
+        lambda: rng.choice(["AKIA", "ASIA", "AIDA", ""]) + draw(upper, rng.randint(14, 20)),
+        lambda: rng.choice(["ghp_", "sk-", "xoxb-", "key-", ""]) + draw(mixed, rng.randint(20, 44)),
+        lambda: draw("0123456789abcdef", rng.choice([20, 32, 40, 64])),
+    ])()
+    name = rng.choice(["password", "passwd", "secret", "token", "api_key", "access_key", "auth"])
+    return rng.choice([value, value, f"{name}={value}", f'{name} = "{value}"'])
+
+
+def with_credentials(text: str, rng: random.Random) -> tuple[str, set[Span]]:
+    """The text with invented credentials between its words, and where they stand."""
+    parts, truth, size = [], set(), 0
+    for n, word in enumerate(text.split(" ")):
+        if n and rng.random() < 0.02:
+            secret = made_up_credential(rng)
+            truth.add((size, size + len(secret), "secret"))
+            parts.append(secret)
+            size += len(secret) + 1
+        parts.append(word)
+        size += len(word) + 1
+    return " ".join(parts), truth
+
+
 def train(docs: DataFrame, sample: int = 1500, rounds: int = 4) -> SemiMarkovField:
     """Fit the field on at most ``sample`` documents of up to 20,000 characters.
 
     They are those with a digit or an @ whose ids hash lowest. The validated patterns and the
-    form of known credentials label them, so the field learns what such spans look like as a
-    whole and carries it over to spans that fail a pattern. It sees those labels only here.
+    form of known credentials label them. Invented credentials of many forms are put between
+    their words, so that the field knows more forms than the documents happen to hold.
     """
-    rows = (docs.where(F.length("text").between(1, 20_000) & F.col("text").rlike("[0-9@]")).select("doc_id", "text")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).toPandas())
-    field = SemiMarkovField()
+    usable = docs.where(F.length("text").between(1, 20_000) & F.col("text").rlike("[0-9@]"))
+    picked = usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    rows = usable.select("doc_id", "text").join(F.broadcast(picked), "doc_id", "left_semi").toPandas().sort_values(["doc_id", "text"])
+    field, rng = SemiMarkovField(), random.Random(7)
     for turn in range(rounds):
-        for text in rows["text"]:
-            truth = {*pattern_spans(text), *((*m.span(), "secret") for m in SECRET.finditer(text))}
+        for text in rows["text"].head(sample):
+            text, invented = with_credentials(text, rng)
+            found = [*pattern_spans(text), *((*trimmed(text, *m.span()), "secret") for m in SECRET.finditer(text))]
+            truth = invented | {s for s in found if all(s[1] <= a or s[0] >= b for a, b, _ in invented)}
             for atoms in islands(text):
                 field.learn(text, atoms, truth, 0.3 / (1 + turn))
     return field
@@ -235,8 +271,9 @@ def find_personal_data(docs: DataFrame, field: SemiMarkovField | None = None, ma
                 text = text or ""
                 proven = pattern_spans(text)
                 spans = [(a, b, kind, True) for a, b, kind in proven]
+                starts, reached = [s[0] for s in proven], list(accumulate((s[1] for s in proven), max))
                 for atoms in islands(text):
-                    near = [s for s in proven if s[0] < atoms[-1][1] and s[1] > atoms[0][0]]
+                    near = proven[bisect_right(reached, atoms[0][0]):bisect_left(starts, atoms[-1][1])]
                     spans += [(*s, False) for s in model.best(text, atoms, margin)
                               if all(s[1] <= a or s[0] >= b for a, b, _ in near)]
                 spans.sort(key=lambda s: (s[0], KINDS.index(s[2])))
