@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from math import log, log1p, sqrt
+from math import exp, factorial, log, log1p, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,8 +68,22 @@ def _vector() -> dict[str, Column]:
     }
 
 
-def _estimate(rows: DataFrame, floors: dict[str, float]) -> DataFrame:
-    """Mean and Cholesky factor of the covariance per group, from mergeable sums."""
+def consistency(core: float) -> float:
+    """How much larger the covariance of four normal statistics is than that of their ``core`` share nearest the middle.
+
+    The squared distance follows a chi-squared law of four degrees of freedom; its core holds as much
+    of the variance as the law of six degrees puts below the same edge.
+    """
+    share = lambda half, terms: 1 - exp(-half) * sum(half**n / factorial(n) for n in range(terms))
+    low, high = 0.0, 100.0
+    for _ in range(60):
+        half = (low + high) / 2
+        low, high = (half, high) if share(half, 2) < core else (low, half)
+    return core / share(low, 3)
+
+
+def _estimate(rows: DataFrame, floors: dict[str, float], scale: float) -> DataFrame:
+    """Mean and Cholesky factor of the ``scale``-fold covariance per group, from mergeable sums."""
     names = list(STATISTICS)
     pairs = [(a, b) for n, a in enumerate(names) for b in names[:n + 1]]
     sums = rows.groupBy(*GROUP).agg(
@@ -78,7 +92,7 @@ def _estimate(rows: DataFrame, floors: dict[str, float]) -> DataFrame:
     for n, a in enumerate(names):
         for m, b in enumerate(names[:n + 1]):
             inner = sum((F.col(f"l_{a}_{c}") * F.col(f"l_{b}_{c}") for c in names[:m]), F.lit(0.0))
-            value = F.col(f"cov_{a}_{b}") - inner
+            value = scale * F.col(f"cov_{a}_{b}") - inner
             value = F.sqrt(F.greatest(value, F.lit(0.0)) + floors[a] ** 2) if a == b else value / F.col(f"l_{b}_{b}")
             done = done.withColumn(f"l_{a}_{b}", value)
     return done.select(*GROUP, *[f"mean_{a}" for a in names], *[f"l_{a}_{b}" for a, b in pairs])
@@ -129,7 +143,7 @@ def reject_outliers(docs: DataFrame, steps: int = 3, core: float = 0.75, cutoff:
         for c in GROUP:
             same &= F.col(f"n.{c}").eqNullSafe(F.col(f"e.{c}"))
         nearest = near.alias("n").join(edge.alias("e"), same).where("distance <= edge").select("n.*")
-        estimate = staged(_estimate(nearest, STATISTICS), "estimate")
+        estimate = staged(_estimate(nearest, STATISTICS, consistency(core)), "estimate")
     verdict = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)
     return _distances(rows, estimate).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter
 
-from strata.llm.outliers import reject_outliers
+import numpy as np
+
+from strata.llm.outliers import consistency, reject_outliers
 from tests.llm.rows import no_documents, odd_documents, stored_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -55,5 +57,12 @@ def test_moderate_noise_goes_from_clean_sources(spark):
     assert {r.doc_id for r in found if not r.kept} == noisy
 
 
+def test_core_of_normal_statistics_tells_their_whole_spread():
+    x = np.random.default_rng(3).standard_normal((400_000, 4))
+    for core in (0.5, 0.75, 0.9):
+        near = x[np.argsort((x * x).sum(1))[:int(core * len(x))]]
+        assert abs(consistency(core) * near.var() - 1) < 0.01
+
+
 def test_empty_table(spark):
     assert reject_outliers(no_documents(spark)).count() == 0
