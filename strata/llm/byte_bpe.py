@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHARS, WORDS, STATES = 1_000_000, 400_000, 400_000  # per piece of work, and kept per worker
+CHARS, WORDS, STATES = 1_000_000, 400_000, 250_000  # per piece of work, and kept per worker
 NEVER = 1 << 60  # rank of neighbours that do not merge
 
 
