@@ -14,8 +14,10 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from strata.llm.staging import give_back_memory
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHARS, WORDS, STATES = 1_000_000, 400_000, 250_000  # per piece of work, and kept per worker
+CHARS, WORDS, STATES = 1_000_000, 400_000, 200_000  # per piece of work, and kept per worker
 NEVER = 1 << 60  # rank of neighbours that do not merge
 
 
@@ -43,6 +45,7 @@ class MergeTransducer:
         self.lasts: list[tuple[int, ...]] = []  # last token of each prefix of the open bytes
         self.starts: list[tuple[int, ...]] = []  # where in the open bytes a longer token may begin
         self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}  # by state and byte
+        self.tuples: dict[tuple[int, ...], tuple[int, ...]] = {}  # equal ones are kept once
         self.pairs.clear()
         self._number(-1, b"", (-1,), (0,))
 
@@ -52,7 +55,7 @@ class MergeTransducer:
         if number == len(self.keys):
             self.keys.append(key)
             self.lasts.append(last)
-            self.starts.append(starts)
+            self.starts.append(self.tuples.setdefault(starts, starts))
         return number
 
     def _tokens(self, last: tuple[int, ...], end: int) -> tuple[int, ...]:
@@ -117,6 +120,7 @@ class MergeTransducer:
             ways.add(end - len(self.bytes[last[end]]))
         settled = ways.pop()
         out = self._tokens(last, settled)
+        out = self.tuples.setdefault(out, out)
         step = self._number(out[-1] if out else before, grown[settled:], last[settled:], tuple([n - settled for n in starts])), out
         self.steps[state << 8 | byte] = step
         return step
@@ -228,5 +232,8 @@ def encode_and_decode(docs: DataFrame, vocabulary: bytes | None = None, split: s
                     [batch.column(0)[a:b], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
                      pa.array(_decoded(ids, ends, values, starts), pa.string())],
                     names=["doc_id", "token_ids", "decoded"])
+        seen = None
+        transducer.reset()
+        give_back_memory()
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, token_ids array<int>, decoded string")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Iterator
 
@@ -80,3 +81,10 @@ def slices(frames: Iterator[pd.DataFrame], column: str = "text", chars: int = 2_
         sizes = frame[column].str.len().fillna(0).astype("int64").cumsum() // chars
         for _, part in frame.groupby(sizes.to_numpy(), sort=False):
             yield part
+
+
+def give_back_memory() -> None:
+    """Return what a task has freed to the system, since its Python worker waits for more tasks."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
