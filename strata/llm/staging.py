@@ -81,6 +81,7 @@ def slices(frames: Iterator[pd.DataFrame], column: str = "text", chars: int = 2_
         sizes = frame[column].str.len().fillna(0).astype("int64").cumsum() // chars
         for _, part in frame.groupby(sizes.to_numpy(), sort=False):
             yield part
+    give_back_memory()
 
 
 def give_back_memory() -> None:
