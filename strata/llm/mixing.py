@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.staging import WHITE, WORD, staged
 
-BLOCKS = 256
+BLOCKS = 256  # at least, for each source
 
 
 def word_count(text: Column) -> Column:
@@ -64,7 +64,8 @@ def mix(docs: DataFrame, **options) -> DataFrame:
 
     Adds a column ``mix`` to ``docs``, a struct of size (words), source_size, target (words of
     the source in the mix), taken (words, repeats counted) and shards (one per copy). Each
-    source is cut into blocks by a hash of doc_id. Whole passes over a source come first, then
+    source is cut into blocks by a hash of doc_id, as many as the root of its rows and 256 at
+    least, so that neither the blocks nor the documents of one get too many. Whole passes over a source come first, then
     blocks in random order up to the target; the last block is cut between two documents, so
     a source misses its target by half a document at most. Reruns agree.
 
@@ -83,16 +84,20 @@ def planned(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     ``shard_levels`` makes two to that power shards; another ``seed`` draws another mix.
     """
     own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    rows = docs.select(own, F.col("doc_id").alias("doc_id"), F.col("source").alias("source"),
-                       word_count(F.col("text")).alias("size"),
-                       F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).alias("block"))
+    same_source = lambda a, b: F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
+    same_block = lambda a, b: same_source(a, b) & (F.col(f"{a}.block") == F.col(f"{b}.block"))
+    cuts = F.greatest(F.lit(BLOCKS), F.ceil(F.sqrt(F.count("*")))).alias("cuts")
+    sources = staged(docs.select(F.col("source")).groupBy("source").agg(cuts), "sources")
+    place = F.struct(F.xxhash64("doc_id", F.lit(seed + 2)).alias("hash"), F.coalesce("doc_id", F.lit(-1)).alias("doc_id"))
+    rows = (docs.select(own, F.col("doc_id").alias("doc_id"), F.col("source").alias("source"), word_count(F.col("text")).alias("size")).alias("r")
+            .join(sources.alias("s"), same_source("r", "s"))
+            .select("row", "r.source", "size", place.alias("place"), F.pmod(F.xxhash64("doc_id", F.lit(seed)), "cuts").alias("block")))
     blocks = staged(rows.groupBy("source", "block").agg(F.sum("size").alias("words")), "blocks")
     targets = source_targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
 
-    same = F.col("b.source").eqNullSafe(F.col("t.source"))
     order = Window.partitionBy("source").orderBy(F.xxhash64("block", F.lit(seed + 1)), "block")
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + F.lit(1e-12))).otherwise(0)
-    plan = (blocks.alias("b").join(targets.alias("t"), same).select("b.*", "source_size", "target")
+    plan = (blocks.alias("b").join(targets.alias("t"), same_source("b", "t")).select("b.*", "source_size", "target")
             .withColumn("passes", passes.cast("int"))
             .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size"))
             .withColumn("room", F.col("rest") - F.sum("words").over(order) + F.col("words")))
@@ -101,14 +106,20 @@ def planned(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float
     draws = plan.where("turns > 0").select("source", "block", F.explode(F.sequence(F.lit(1), F.col("turns"))).alias("turn"))
     dealt = (split_among_shards(draws, shard_levels, seed).groupBy("source", "block")
              .agg(F.sort_array(F.collect_list(F.struct("turn", "shard"))).getField("shard").alias("all_shards")))
-    null_safe = lambda a, b: F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source")) & (F.col(f"{a}.block") == F.col(f"{b}.block"))
-    plan = staged(plan.alias("p").join(dealt.alias("d"), null_safe("p", "d"), "left").select("p.*", "all_shards"), "shards")
-
-    inside = Window.partitionBy("source", "block").orderBy(F.xxhash64("doc_id", F.lit(seed + 2)), "doc_id")
-    before = F.sum("size").over(inside) - F.col("size") / 2
-    copies = F.col("passes") + (F.col("before") < F.col("room")).cast("int")
-    return (rows.withColumn("before", before).alias("r").join(plan.alias("p"), null_safe("r", "p"))
-            .withColumn("copies", copies)
+
+    # Only the block in which a source reaches its target is put in order, to find its last document.
+    cut = plan.where("room > 0 AND room < words").select("source", "block", "room")
+    inside = Window.partitionBy("source", "block").orderBy("place")
+    lasts = (rows.alias("r").join(cut.alias("c"), same_block("r", "c")).select("r.source", "r.block", "place", "size", "room")
+             .withColumn("before", F.sum("size").over(inside) - F.col("size") / 2)
+             .groupBy("source", "block").agg(F.max(F.when(F.col("before") < F.col("room"), F.col("place"))).alias("last")))
+    plan = staged(plan.alias("p").join(dealt.alias("d"), same_block("p", "d"), "left")
+                  .join(lasts.alias("l"), same_block("p", "l"), "left").select("p.*", "all_shards", "last"), "shards")
+
+    whole = F.col("room") >= F.col("words")
+    again = (F.col("room") > 0) & (whole | F.coalesce(F.col("place") <= F.col("last"), F.lit(False)))
+    return (rows.alias("r").join(plan.alias("p"), same_block("r", "p"))
+            .withColumn("copies", F.col("passes") + again.cast("int"))
             .select("row", F.struct(
                 "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"),
                 (F.col("copies") * F.col("size")).alias("taken"),
