@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from strata.llm.shingles import MIX, mixed
+from strata.llm.staging import give_back_memory
 
 DOUBLINGS = 3  # a shingle has 2**3 characters
 LIMIT = np.uint64((1 << 64) // 32)  # one hash in 32 is kept
@@ -77,7 +78,9 @@ def fingerprint(text: Column | str) -> Column:
 
     @F.pandas_udf("string")
     def run(texts: pd.Series) -> pd.Series:
-        return pd.Series([written(sketch(text)) for text in texts], dtype=object)
+        prints = pd.Series([written(sketch(text)) for text in texts], dtype=object)
+        give_back_memory()
+        return prints
 
     return run(text)
 
@@ -85,11 +88,20 @@ def fingerprint(text: Column | str) -> Column:
 def containment(a: Column | str, b: Column | str) -> Column:
     """How much of the smaller of two fingerprinted texts the other contains, from 0 to 1.
 
-    Two empty texts contain each other; an empty text and another one share nothing.
+    Two empty texts contain each other; an empty text and another one share nothing. Numbers of
+    equal width sort as text, so Spark compares the fingerprints itself, without Python workers.
     """
+    a, b = (F.col(c) if isinstance(c, str) else c for c in (a, b))
+    limit = F.least(a.substr(1, 16), b.substr(1, 16))
 
-    @F.pandas_udf("double")
-    def run(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([contained(read(x), read(y)) for x, y in zip(a, b)], dtype="float64")
+    def hashes(c: Column) -> Column:
+        numbers = F.regexp_extract_all(c, F.lit("[0-9a-f]{16}"), F.lit(0))
+        return F.filter(F.slice(numbers, 2, 1 << 30), lambda n: n <= limit)
 
-    return run(a, b)
+    def share(both: Column) -> Column:
+        fewer = F.least(F.size(both["a"]), F.size(both["b"]))
+        return F.when(fewer > 0, F.size(F.array_intersect(both["a"], both["b"])) / fewer).otherwise(
+            (F.size(both["a"]) == F.size(both["b"])).cast("double"))
+
+    # One element, so that each list of hashes is made once.
+    return F.transform(F.array(F.struct(hashes(a).alias("a"), hashes(b).alias("b"))), share)[0]

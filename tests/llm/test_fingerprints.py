@@ -61,3 +61,14 @@ def test_columns_and_odd_texts(spark):
     found = pairs.select(fingerprint("a").alias("a"), fingerprint("b").alias("b")).select(containment("a", "b").alias("c"))
     assert [r.c for r in found.collect()] == [1.0, 0.0, 1.0]
     assert no_documents(spark).select(fingerprint("text")).collect() == []
+
+
+def test_comparison_needs_no_python_workers(spark):
+    rng = random.Random(5)
+    long = random_text(rng, 3000)
+    texts = ["", "a", long, long[:900], long[5000:] + random_text(rng, 50), random_text(rng, 40)]
+    prints = spark.createDataFrame([(written(sketch(x)), written(sketch(y)), contained(sketch(x), sketch(y))) for x in texts for y in texts],
+                                   "a string, b string, share double")
+    found = prints.select("share", containment("a", "b").alias("found"))
+    assert "EvalPython" not in found._jdf.queryExecution().executedPlan().toString()
+    assert all(row.found == row.share for row in found.collect())
