@@ -15,9 +15,9 @@ from strata.operators.aggregates import heavy_hitters
 from strata.operators.joins import broadcast_if_small
 from strata.operators.materialize import materialize
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++): 1% keeps every
-# estimate well within a 5% relative error.
-DISTINCT_RSD = 0.01
+# Binary logarithm of the registers in a full distinct-count sketch: the relative standard
+# deviation is below 1%, which keeps every estimate well within a 5% relative error.
+DISTINCT_LOG_SIZE = 14
 # Accuracy of percentile estimates: rank error at most n / accuracy.
 PERCENTILE_ACCURACY = 10_000
 
@@ -121,12 +121,17 @@ def shipping_lag_by_month(silver_sales: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers_by_product(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct customers per product, from mergeable HyperLogLog++ sketches."""
+def approx_distinct_customers_by_product(fact: DataFrame, log_size: int = DISTINCT_LOG_SIZE) -> DataFrame:
+    """Estimated distinct customers per product, from mergeable HyperLogLog sketches.
+
+    A sketch grows with the customers it has seen, and few are open at a time, so a task's memory
+    does not depend on the number of products.
+    """
+    sketch = F.hll_sketch_agg("customer_key", F.lit(log_size))
     return (
         fact.where(F.col("product_key").isNotNull())
         .groupBy("product_key")
-        .agg(F.approx_count_distinct("customer_key", rsd).cast("double").alias("customers_estimate"))
+        .agg(F.hll_sketch_estimate(sketch).cast("double").alias("customers_estimate"))
     )
 
 

@@ -29,6 +29,14 @@ def test_distinct_customers_within_five_percent(spark):
         assert (n == 0 and est[k] == 0) or abs(est[k] - n) <= 0.05 * n
 
 
+def test_distinct_customers_keep_few_sketches_in_memory(spark):
+    """A sketch in the columns of a hash aggregate takes 13 KB for each product, all at the same time."""
+    fact = spark.createDataFrame([(p, c) for p in range(300) for c in range(p % 5)] + [(300, None)], "product_key bigint, customer_key bigint")
+    found = reports.approx_distinct_customers_by_product(fact)
+    assert " HashAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.product_key: r.customers_estimate for r in found.collect()} == {300: 0} | {p: p % 5 for p in range(300) if p % 5}
+
+
 def test_quantiles_within_one_percent_of_rank(spark):
     L = _layers(spark)
     got = reports.approx_sales_amount_quantiles(L.fact_sales, L.dim_products).collect()
