@@ -36,6 +36,16 @@ def test_random_bytes(ranks):
         assert machine.encode(word) == [ranks[part] for part in machine.merged(word)]
 
 
+def test_new_words_need_few_new_transitions(ranks):
+    """Most words of a large corpus are new, but the neighbours in their encodings mostly are not."""
+    machine, rng, stored = MergeTransducer(ranks), random.Random(4), []
+    for _ in range(2):
+        for _ in range(10_000):
+            machine.encode(bytes(rng.choices(b"aeinrst", k=12)))
+        stored.append(sum(len(part) for part in vars(machine).values() if isinstance(part, dict)))
+    assert stored[1] - stored[0] < 20_000
+
+
 def test_characters_that_span_pieces():
     stream = Utf8Stream()
     assert [stream.feed(bytes((b,))) for b in "é🙂".encode()] == ["", "é", "", "", "", "🙂"]
