@@ -10,7 +10,7 @@ it keeps its smallest hashes up to a limit of its own, which its fingerprint sta
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,20 +69,20 @@ def read(text: str) -> np.ndarray:
     return np.frombuffer(bytes.fromhex(text), ">u8").astype(np.uint64)
 
 
+def fingerprints(texts: pa.Array) -> pa.Array:
+    """The fingerprint of each text. Texts leave their Arrow buffer one at a time, as a batch of them is large."""
+    prints = pa.array((written(sketch(text.as_py())) for text in texts), pa.string())
+    give_back_memory()
+    return prints
+
+
 def fingerprint(text: Column | str) -> Column:
     """A text's fingerprint as a string of 16 hexadecimal digits per number.
 
     Null counts as empty, whose fingerprint has a limit and no hashes. Equal texts have equal
     fingerprints. Whole texts are read, one at a time.
     """
-
-    @F.pandas_udf("string")
-    def run(texts: pd.Series) -> pd.Series:
-        prints = pd.Series([written(sketch(text)) for text in texts], dtype=object)
-        give_back_memory()
-        return prints
-
-    return run(text)
+    return F.arrow_udf(fingerprints, "string")(text)
 
 
 def containment(a: Column | str, b: Column | str) -> Column:

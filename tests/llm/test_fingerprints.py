@@ -1,11 +1,13 @@
 """Fingerprints against sets of all shingles."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
-from strata.llm.fingerprints import (LEAST, LIMIT, character_shingles, contained, containment, fingerprint, merge_sketches, read,
-                                     sketch, written)
+from strata.llm.fingerprints import (LEAST, LIMIT, character_shingles, contained, containment, fingerprint, fingerprints,
+                                     merge_sketches, read, sketch, written)
 from tests.llm.rows import no_documents, odd_documents
 
 
@@ -63,6 +65,17 @@ def test_columns_and_odd_texts(spark):
     assert no_documents(spark).select(fingerprint("text")).collect() == []
 
 
+def test_a_batch_of_texts_is_not_copied():
+    long = random_text(random.Random(6), 8000)
+    texts = [f"{n} {long}" for n in range(300)]
+    batch, expected = pa.array(texts), [written(sketch(text)) for text in texts]
+    tracemalloc.start()
+    found = fingerprints(batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_pylist() == expected and peak < batch.nbytes
+
+
 def test_comparison_needs_no_python_workers(spark):
     rng = random.Random(5)
     long = random_text(rng, 3000)
