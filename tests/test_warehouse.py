@@ -100,3 +100,18 @@ def test_replaced_parts_leave_the_others_alone(spark, scratch, monkeypatch):
     kept = {f for f in before if f[0] in ("order_month=2026-05", "order_month=none")}
     assert len(kept) == 2 and kept <= after and not any(f[0] == "order_month=2026-06" for f in after)
     assert w.free_replaced(keep_days=0) == []
+
+
+def test_sales_are_stored_by_month_without_moving_them(spark, scratch):
+    w, table = Warehouse(spark, f"{scratch}/wh"), "crm_sales_details"
+    rows = sales(spark, *((str(n), dt.date(2026, 1 + n % 5, 5)) for n in range(40))).coalesce(2)
+    context = spark.sparkContext
+    context.setJobGroup("store-sales", "storing made-up sales")
+    try:
+        w.replace(rows, "silver", table, schema=schemas.SILVER[table])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("store-sales")]
+    assert stages and set(stages) == {1}
+    assert len({folder for folder, _ in part_files(w, table)}) == 5 and w.read("silver", table).count() == 40
